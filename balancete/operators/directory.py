@@ -40,7 +40,7 @@ def literal_match(term: str) -> Column:
 
 def regex_match(pattern: str) -> Column:
     """Lower-cased pattern finds a match in the lower-cased name or the stored tax id."""
-    p = F.lit(pattern.lower())
+    p = pattern.lower()
     return F.coalesce(F.lower("RazaoSocial").rlike(p), F.lit(False)) | F.coalesce(F.col("CNPJ").rlike(p), F.lit(False))
 
 
@@ -150,11 +150,15 @@ def overall_statistics(validated: DataFrame, k: int = 5) -> DataFrame:
         F.sort_array(
             F.collect_list(F.struct((-F.col("TotalDespesas")).alias("o"), "CNPJ", "RazaoSocial", "TotalDespesas"))
         ).alias("_ranked")
+    ).select(
+        F.transform(
+            "_ranked",
+            lambda s: F.struct(
+                s["CNPJ"].alias("CNPJ"), s["RazaoSocial"].alias("RazaoSocial"), s["TotalDespesas"].alias("TotalDespesas")
+            ),
+        ).alias("_top")
     )
-    top = F.transform(
-        F.coalesce(ranked.select("_ranked").scalar(), F.array()),
-        lambda s: F.struct(s["CNPJ"].alias("CNPJ"), s["RazaoSocial"].alias("RazaoSocial"), s["TotalDespesas"].alias("TotalDespesas")),
-    )
+    top = ranked.select("_top").scalar()
     return totals.select(
         F.coalesce(F.col("_sum"), F.lit(0).cast("decimal(28,2)")).alias("total_despesas"),
         F.when(F.col("_n") > 0, ratio(F.col("_sum"), F.col("_n"))).alias("media_despesas"),

@@ -171,3 +171,77 @@ DEFAULT_SEARCH_PATTERN = "sa[uú]de"
 
 def search_operators_regex(spark: SparkSession, data_dir: str, q: str = DEFAULT_SEARCH_PATTERN) -> DataFrame:
     return dirops.search_operators_regex(validated(spark, data_dir), q)
+
+
+def period_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import files
+
+    return files.period_from_path(tables.ledger_lines(spark, data_dir))
+
+
+def skipped_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import files
+
+    return files.skipped_ledger_files(tables.ledger_lines(spark, data_dir))
+
+
+def ingest_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import files
+
+    return files.ingest_report_by_file(tables.ledger_lines(spark, data_dir))
+
+
+def registry_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import registry
+
+    return registry.registry_duplicate_keys(tables.operator_registry(spark, data_dir))
+
+
+def unmatched_operator_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import registry
+
+    return registry.unmatched_operator_ids(
+        consolidate_expense_lines(spark, data_dir), tables.operator_registry(spark, data_dir)
+    )
+
+
+def tax_id_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import registry
+
+    return registry.tax_id_issue_report(tables.operator_registry(spark, data_dir))
+
+
+def duplicate_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import versions
+
+    return versions.duplicate_ledger_lines(tables.ledger_lines(spark, data_dir))
+
+
+def latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import versions
+
+    return versions.latest_line_versions(tables.ledger_lines(spark, data_dir))
+
+
+def late_arriving_lines(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    from balancete.operators import versions
+
+    return versions.late_arriving_lines(ledger.with_file_period(tables.ledger_lines(spark, data_dir)), days=days)
+
+
+def request_load_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import requests
+
+    return requests.request_load_by_client(tables.api_requests(spark, data_dir))
+
+
+def answer_logged_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import requests
+
+    return requests.answer_logged_searches(tables.api_requests(spark, data_dir), validated(spark, data_dir))
+
+
+def answer_logged_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import requests
+
+    return requests.answer_logged_detail_requests(tables.api_requests(spark, data_dir), validated(spark, data_dir))
