@@ -245,3 +245,65 @@ def answer_logged_detail_requests(spark: SparkSession, data_dir: str) -> DataFra
     from balancete.operators import requests
 
     return requests.answer_logged_detail_requests(tables.api_requests(spark, data_dir), validated(spark, data_dir))
+
+
+def expand_ledger_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.sources import archives
+
+    return archives.expand_ledger_archives(tables.ledger_archives(spark, data_dir))
+
+
+def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.sources import archives
+
+    return archives.unreadable_archives(tables.ledger_archives(spark, data_dir))
+
+
+def resolve_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import archive_ledgers
+    from balancete.sources import archives
+
+    return archive_ledgers.resolve_file_headers(archives.archive_lines(tables.ledger_archives(spark, data_dir)))
+
+
+def consolidate_archive_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import archive_ledgers
+    from balancete.sources import archives
+
+    return archive_ledgers.consolidate_archive_ledgers(archives.archive_lines(tables.ledger_archives(spark, data_dir)))
+
+
+def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.sources import links
+
+    return links.extract_page_links(tables.listing_pages(spark, data_dir))
+
+
+def classify_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import discovery
+
+    return discovery.classify_links(extract_page_links(spark, data_dir))
+
+
+def discover_latest_archives(spark: SparkSession, data_dir: str, base: str | None = None, n: int = 3) -> DataFrame:
+    import logging
+
+    from balancete.operators import discovery
+
+    pages = tables.listing_pages(spark, data_dir)
+    classified = discovery.classify_links(extract_page_links(spark, data_dir)).cache()
+    base = base or discovery.DEFAULT_BASE
+    status = discovery.discovery_report(classified, pages, base).first()
+    for level, count in (("statements folder", status["folders"]), ("year", status["year_links"]),
+                         ("archive", status["archive_links"])):
+        if not count:
+            logging.getLogger(__name__).warning("archive discovery below %s found no %s", base, level)
+    return discovery.discover_latest_archives(classified, pages, base, n)
+
+
+def pending_archive_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import discovery
+
+    return discovery.pending_archive_downloads(
+        tables.archive_manifest(spark, data_dir), tables.ledger_archives(spark, data_dir).select("path")
+    )
