@@ -307,3 +307,69 @@ def pending_archive_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.pending_archive_downloads(
         tables.archive_manifest(spark, data_dir), tables.ledger_archives(spark, data_dir).select("path")
     )
+
+
+def account_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import accounts
+
+    return accounts.account_hierarchy_paths(tables.chart_of_accounts(spark, data_dir))
+
+
+def account_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import accounts, versions
+
+    chart = tables.chart_of_accounts(spark, data_dir)
+    latest = versions.latest_line_versions(tables.ledger_lines(spark, data_dir))
+    return accounts.account_balance_rollup(latest, chart, accounts.account_hierarchy_paths(chart))
+
+
+def keyword_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import accounts
+
+    return accounts.keyword_rule_disagreements(
+        tables.ledger_lines(spark, data_dir), tables.chart_of_accounts(spark, data_dir)
+    )
+
+
+def account_nature_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import accounts
+
+    return accounts.account_nature_classifier(
+        tables.chart_of_accounts(spark, data_dir), tables.ledger_lines(spark, data_dir)
+    )
+
+
+def approx_operators_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import approx
+
+    return approx.approx_operators_by_state(validated(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import approx
+
+    return approx.approx_amount_quantiles(validated(spark, data_dir))
+
+
+def approx_heavy_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import approx
+
+    return approx.approx_heavy_operators(tables.ledger_lines(spark, data_dir))
+
+
+def operator_groups_by_tax_root(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import groups
+
+    return groups.operator_groups_by_tax_root(tables.operator_registry(spark, data_dir))
+
+
+def group_expense_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import groups
+
+    return groups.group_expense_totals(validated(spark, data_dir), operator_groups_by_tax_root(spark, data_dir))
+
+
+def quarter_expense_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import forecast
+
+    return forecast.quarter_expense_forecast(validated(spark, data_dir))
