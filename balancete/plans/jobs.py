@@ -373,3 +373,55 @@ def quarter_expense_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.operators import forecast
 
     return forecast.quarter_expense_forecast(validated(spark, data_dir))
+
+
+def publish_expense_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import marts
+    from balancete.session import new_work_dir
+
+    return marts.publish_expense_tables(
+        validated(spark, data_dir), tables.operator_registry(spark, data_dir), new_work_dir(spark, "warehouse")
+    )
+
+
+def refresh_expense_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import marts
+    from balancete.session import new_work_dir
+
+    return marts.refresh_expense_marts(
+        tables.ledger_lines(spark, data_dir), tables.operator_registry(spark, data_dir), new_work_dir(spark, "marts")
+    )
+
+
+def upsert_redelivered_lines(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Merge the landed lines in ``batches`` hash-split batches, then read the published table."""
+    from pyspark.sql import functions as F
+
+    from balancete.plans import incremental
+    from balancete.session import new_work_dir
+
+    store = new_work_dir(spark, "deliveries")
+    lines = tables.ledger_lines(spark, data_dir)
+    part = F.pmod(F.xxhash64("source_file", "line_no", "loaded_at"), F.lit(batches))
+    for b in range(batches):
+        incremental.merge_deliveries(spark, store, lines.filter(part == b))
+    return incremental.current_consolidated(spark, store)
+
+
+def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the landed lines in yearly loaded_at batches into the running summary."""
+    from pyspark.sql import functions as F
+
+    from balancete.plans import incremental
+    from balancete.session import new_work_dir
+
+    state_dir = new_work_dir(spark, "summary-state")
+    lines = tables.ledger_lines(spark, data_dir)
+    registry = tables.operator_registry(spark, data_dir)
+    years = sorted(r[0] for r in lines.select(F.year("loaded_at").alias("y")).distinct().collect())
+    version = None
+    for y in years:
+        version = incremental.refresh_summary(spark, state_dir, lines.filter(F.year("loaded_at") == y), registry)
+    if version is None:
+        return summaries.expense_summary(validated(spark, data_dir).limit(0))
+    return incremental.summary_from_state(spark.read.parquet(version))

@@ -1,7 +1,7 @@
 -- Validated expense lines in DuckDB: files by path rules, keyword filter,
 -- amount parsing, left join to the registry by stripped id, quality flags.
 -- Used as the common prefix of the other statements in this folder.
-WITH ledger_files AS (
+WITH RECURSIVE ledger_files AS (
     SELECT *,
         CAST(list_filter(string_split(source_file, '/'), lambda x: regexp_full_match(x, '[0-9]{4}'))[-1] AS INTEGER) AS Ano,
         regexp_replace(list_filter(string_split(source_file, '/'), lambda x: contains(x, 'T') AND ends_with(x, '.csv'))[-1], '\.csv$', '') AS Trimestre,
