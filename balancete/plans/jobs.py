@@ -425,3 +425,74 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     if version is None:
         return summaries.expense_summary(validated(spark, data_dir).limit(0))
     return incremental.summary_from_state(spark.read.parquet(version))
+
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table read as a file stream (a glob that matches the table's files)."""
+    from balancete.streaming.jobs import STREAM_SCHEMAS, read_stream
+
+    return read_stream(spark, tables.table_glob(data_dir, name), STREAM_SCHEMAS[name])
+
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from balancete.session import new_work_dir
+
+    base = new_work_dir(spark, purpose)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def restartable_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.streaming import jobs as sj
+
+    sink, ckpt = _stream_folders(spark, "ingest")
+    sj.run_to_end(sj.start_ledger_ingest(_stream_of(spark, data_dir, "ledger_lines"), sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_dedup_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.streaming import jobs as sj
+
+    sink, ckpt = _stream_folders(spark, "dedup")
+    sj.run_to_end(sj.start_dedup(_stream_of(spark, data_dir, "ledger_lines"), sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.streaming import jobs as sj
+
+    sink, ckpt = _stream_folders(spark, "quality-counts")
+    sj.run_to_end(sj.start_quality_counts(_stream_of(spark, data_dir, "ledger_lines"), sink, ckpt))
+    return sj.latest_rows(spark, sink, ["Ano", "Trimestre"])
+
+
+def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.streaming import jobs as sj
+
+    sink, ckpt = _stream_folders(spark, "state-totals")
+    registry = tables.operator_registry(spark, data_dir)
+    sj.run_to_end(sj.start_state_totals(_stream_of(spark, data_dir, "ledger_lines"), registry, sink, ckpt))
+    return sj.latest_rows(spark, sink, ["UF"])
+
+
+def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.streaming import jobs as sj
+
+    sink, ckpt = _stream_folders(spark, "request-counts")
+    sj.run_to_end(sj.start_request_counts(_stream_of(spark, data_dir, "api_requests"), sink, ckpt))
+    return sj.latest_rows(spark, sink, ["window_start", "kind"])
+
+
+def stream_archive_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.streaming import jobs as sj
+
+    sink, ckpt = _stream_folders(spark, "archive-consolidation")
+    sj.run_to_end(sj.start_archive_consolidation(_stream_of(spark, data_dir, "ledger_archives"), sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_late_line_alerts(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    from balancete.streaming import jobs as sj
+
+    sink, ckpt = _stream_folders(spark, "late-alerts")
+    sj.run_to_end(sj.start_late_alerts(_stream_of(spark, data_dir, "ledger_lines"), sink, ckpt, days=days))
+    return spark.read.parquet(sink)

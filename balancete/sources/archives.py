@@ -126,15 +126,17 @@ def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
     return df.repartition(n)
 
 
-def archive_lines(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+def archive_lines(archives: DataFrame, partitions: int | None = None, number_rows: bool = True) -> DataFrame:
     """Every text line of every member of every archive row, numbered from 1.
 
     Each line carries its member's first line as ``header``. An unreadable
     archive gives one row with NULL member, line_no and line and an error
     message; other archives are unaffected. A repeated archive row is expanded
-    again under its own ``archive_row`` number.
+    again under its own ``archive_row`` number (left NULL with
+    ``number_rows=False``, as streams require).
     """
-    numbered = archives.select(F.monotonically_increasing_id().alias("archive_row"), "path", "content")
+    row = F.monotonically_increasing_id() if number_rows else F.lit(None).cast("long")
+    numbered = archives.select(row.alias("archive_row"), "path", "content")
     return _spread(numbered, partitions).mapInPandas(_expand_lines, LINES_SCHEMA)
 
 

@@ -78,6 +78,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A glob matching the table, whether it is one Parquet file or a folder of them.
+
+    File stream sources need a folder or a glob; ``name.parque[t]`` matches
+    exactly the table's path.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema (types are never inferred)."""
     reader = spark.read
