@@ -37,13 +37,20 @@ def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Columns that break remaining ties between different deliveries of one line
+# with the same load time and amount, so the chosen version is deterministic.
+TIE_BREAK = ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL"]
+
+
 def version_order() -> Column:
-    """Sort key of a delivery: later loaded_at wins, then the greater amount text (NULL lowest)."""
-    return F.struct(
-        F.col("loaded_at").alias("_t"),
-        F.col("VL_SALDO_FINAL").isNotNull().alias("_has"),
-        F.col("VL_SALDO_FINAL").alias("_v"),
-    )
+    """Sort key of a delivery: later loaded_at wins, then the greater amount text (NULL lowest).
+
+    Remaining ties go to the greater values of the other columns (NULL lowest).
+    """
+    parts = [F.col("loaded_at").alias("_t")]
+    for i, c in enumerate(["VL_SALDO_FINAL", *TIE_BREAK]):
+        parts += [F.col(c).isNotNull().alias(f"_h{i}"), F.col(c).alias(f"_v{i}")]
+    return F.struct(*parts)
 
 
 def latest_line_versions(lines: DataFrame) -> DataFrame:
