@@ -75,7 +75,8 @@ def resolve_file_headers(archive_lines: DataFrame) -> DataFrame:
         archive_lines.filter((F.col("line_no") == 1) & F.col("error").isNull() & readable_member(F.col("member")))
     )
     cols = [
-        F.when(F.col(f"_i_{role}") > 0, F.element_at("_names", F.col(f"_i_{role}"))).alias(f"col_{role}")
+        F.when(F.col(f"_i_{role}") > 0, F.try_element_at("_names", F.greatest(F.col(f"_i_{role}"), F.lit(1))))
+        .alias(f"col_{role}")
         for role, _ in ROLES
     ]
     usable = F.lit(True)
@@ -97,9 +98,9 @@ def consolidate_archive_ledgers(archive_lines: DataFrame, decimal_sep: str = "."
     picked = data.select(
         "path",
         "member",
-        F.try_element_at(fields, F.col("_i_descricao")).alias("_descricao"),
-        F.try_element_at(fields, F.col("_i_reg_ans")).alias("REG_ANS"),
-        F.try_element_at(fields, F.col("_i_valor")).alias("_valor"),
+        F.try_element_at(fields, F.greatest(F.col("_i_descricao"), F.lit(1))).alias("_descricao"),
+        F.try_element_at(fields, F.greatest(F.col("_i_reg_ans"), F.lit(1))).alias("REG_ANS"),
+        F.try_element_at(fields, F.greatest(F.col("_i_valor"), F.lit(1))).alias("_valor"),
     )
     year = F.try_element_at(F.filter(F.split("path", "/"), lambda x: x.rlike("^[0-9]{4}$")), F.lit(-1)).cast("int")
     return (
