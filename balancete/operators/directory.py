@@ -134,15 +134,18 @@ def operator_facts_by_cnpj(validated: DataFrame) -> DataFrame:
 def overall_statistics(validated: DataFrame, k: int = 5) -> DataFrame:
     """Overall total and mean of positive lines and the top-k (CNPJ, name) totals.
 
-    One row. The top list is built from aggregated groups (one row per tax id
-    and name), sorted and cut to k before it is gathered into an array.
+    One row. A single aggregation by (CNPJ, name), NULL keys included, feeds
+    both the overall sums and the ranking, so the lines are read once; the top
+    list is cut to k groups before it is gathered into an array.
     """
-    pos = validated.filter(F.col(V) > 0)
-    totals = pos.agg(F.sum(V).alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    top_groups = (
-        pos.filter(F.col("CNPJ").isNotNull() & F.col("RazaoSocial").isNotNull())
+    groups = (
+        validated.filter(F.col(V) > 0)
         .groupBy("CNPJ", "RazaoSocial")
-        .agg(F.sum(V).alias("TotalDespesas"))
+        .agg(F.sum(V).alias("TotalDespesas"), F.count(F.lit(1)).alias("_n"))
+    )
+    totals = groups.agg(F.sum("TotalDespesas").cast("decimal(28,2)").alias("_sum"), F.sum("_n").alias("_n"))
+    top_groups = (
+        groups.filter(F.col("CNPJ").isNotNull() & F.col("RazaoSocial").isNotNull())
         .orderBy(F.desc("TotalDespesas"), "CNPJ", "RazaoSocial")
         .limit(k)
     )

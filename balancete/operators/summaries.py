@@ -196,15 +196,19 @@ def quarter_line_means(validated: DataFrame) -> DataFrame:
 def above_average(validated: DataFrame, min_quarters: int = 2) -> DataFrame:
     """Groups whose quarter total beat that quarter's per-line mean often enough.
 
-    The quarter mean is over all numeric lines of the quarter; a quarter
-    counts when total * lines_q > sum_q, which is exact in decimals. The
-    quarter table has one row per quarter and is broadcast after a size check.
+    One aggregation pass gives each (name, state, quarter) total and line
+    count; the quarter sums and counts are sums of those rows, so the raw
+    lines are read once. A quarter counts when total * lines_q > sum_q, which
+    is exact in decimals. The quarter table has one row per quarter and is
+    broadcast after a size check.
     """
     df = _numeric(validated).filter(F.col("Ano").isNotNull() & F.col("Trimestre").isNotNull())
-    quarters = df.groupBy("Ano", "Trimestre").agg(
-        F.sum(V).alias("_sum_q"), F.count(F.lit(1)).alias("_n_q")
+    totals = df.groupBy("RazaoSocial", "UF", "Ano", "Trimestre").agg(
+        F.sum(V).alias("_total"), F.count(F.lit(1)).alias("_n")
+    )
+    quarters = totals.groupBy("Ano", "Trimestre").agg(
+        F.sum("_total").alias("_sum_q"), F.sum("_n").alias("_n_q")
     )
-    totals = df.groupBy("RazaoSocial", "UF", "Ano", "Trimestre").agg(F.sum(V).alias("_total"))
     joined = totals.join(bounded_broadcast(quarters, 100_000), ["Ano", "Trimestre"])
     return (
         joined.groupBy("RazaoSocial", "UF")

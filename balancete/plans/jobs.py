@@ -128,22 +128,23 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(marked)
 
 
-def _first_cnpj(validated_df: DataFrame):
-    """The least tax id among validated lines, as a scalar subquery column."""
+def _first_cnpj(spark: SparkSession, data_dir: str):
+    """The least non-empty registry tax id, as a scalar subquery over the small registry."""
     from pyspark.sql import functions as F
 
-    return validated_df.select(F.min("CNPJ")).scalar()
+    reg = tables.operator_registry(spark, data_dir)
+    return reg.select(F.min(F.when(F.col("CNPJ") != "", F.col("CNPJ")))).scalar()
 
 
 def operator_detail(spark: SparkSession, data_dir: str, cnpj: str | None = None) -> DataFrame:
-    """Detail of ``cnpj``; without one, of the least tax id in the data."""
+    """Detail of ``cnpj``; without one, of the registry's least tax id."""
     from pyspark.sql import functions as F
 
     v = validated(spark, data_dir)
     if cnpj is not None:
         return dirops.operator_detail(v, cnpj)
     return (
-        v.filter(F.col("CNPJ") == _first_cnpj(v))
+        v.filter(F.col("CNPJ") == _first_cnpj(spark, data_dir))
         .orderBy(*dirops._first_row_order())
         .limit(1)
         .select("CNPJ", "RazaoSocial", "Modalidade", "UF")
@@ -151,14 +152,14 @@ def operator_detail(spark: SparkSession, data_dir: str, cnpj: str | None = None)
 
 
 def operator_expense_history(spark: SparkSession, data_dir: str, cnpj: str | None = None) -> DataFrame:
-    """History of ``cnpj``; without one, of the least tax id in the data."""
+    """History of ``cnpj``; without one, of the registry's least tax id."""
     from pyspark.sql import functions as F
 
     v = validated(spark, data_dir)
     if cnpj is not None:
         return dirops.operator_expense_history(v, cnpj)
     return (
-        v.filter(F.col("CNPJ") == _first_cnpj(v))
+        v.filter(F.col("CNPJ") == _first_cnpj(spark, data_dir))
         .select("Ano", "Trimestre", "ValorDespesas_num")
         .orderBy(F.asc_nulls_last("Ano"), F.asc_nulls_last("Trimestre"), F.asc_nulls_last("ValorDespesas_num"))
     )
