@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import ratio
 from balancete.operators.directory import MAX_LIMIT, directory, operator_facts_by_cnpj
-from balancete.operators.joins import bounded_broadcast
 
 LIST_PATH = "/api/operadoras"
 DETAIL_PATH = r"^/api/operadoras/([^/]+)(/despesas)?$"
@@ -125,7 +124,8 @@ def answer_logged_detail_requests(requests: DataFrame, validated: DataFrame) ->
         .withColumn("cnpj", F.regexp_extract("path", DETAIL_PATH, 1))
         .withColumn("kind", F.when(F.col("path").endswith("/despesas"), "history").otherwise("detail"))
     )
-    facts = bounded_broadcast(operator_facts_by_cnpj(validated).withColumnRenamed("CNPJ", "cnpj"))
+    # One row per tax id; adaptive execution broadcasts it when its measured size is small.
+    facts = operator_facts_by_cnpj(validated).withColumnRenamed("CNPJ", "cnpj")
     joined = reqs.join(facts, "cnpj", "left")
     found = F.col("history_lines").isNotNull()
     return joined.select(

@@ -13,7 +13,6 @@ from pyspark.sql import Window
 
 from balancete.functions.amounts import ratio
 from balancete.functions.paths import period_key
-from balancete.operators.joins import bounded_broadcast
 from balancete.operators.ledger import valid_for_summary
 
 V = "ValorDespesas_num"
@@ -199,8 +198,9 @@ def above_average(validated: DataFrame, min_quarters: int = 2) -> DataFrame:
     One aggregation pass gives each (name, state, quarter) total and line
     count; the quarter sums and counts are sums of those rows, so the raw
     lines are read once. A quarter counts when total * lines_q > sum_q, which
-    is exact in decimals. The quarter table has one row per quarter and is
-    broadcast after a size check.
+    is exact in decimals. The quarter table has one row per quarter; adaptive
+    execution measures it at run time and broadcasts it, without a separate
+    counting job that would read the lines again.
     """
     df = _numeric(validated).filter(F.col("Ano").isNotNull() & F.col("Trimestre").isNotNull())
     totals = df.groupBy("RazaoSocial", "UF", "Ano", "Trimestre").agg(
@@ -209,7 +209,7 @@ def above_average(validated: DataFrame, min_quarters: int = 2) -> DataFrame:
     quarters = totals.groupBy("Ano", "Trimestre").agg(
         F.sum("_total").alias("_sum_q"), F.sum("_n").alias("_n_q")
     )
-    joined = totals.join(bounded_broadcast(quarters, 100_000), ["Ano", "Trimestre"])
+    joined = totals.join(quarters, ["Ano", "Trimestre"])
     return (
         joined.groupBy("RazaoSocial", "UF")
         .agg(F.count_if(F.col("_total") * F.col("_n_q") > F.col("_sum_q")).alias("qtde_trimestres_acima_media"))
