@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.text import only_ascii_digits, strip_ws
+from balancete.operators.components import connected_components
 from balancete.operators.joins import bounded_broadcast
-from balancete.session import checkpoint_dir
+from balancete.session import stage
 
 
 def tax_root_edges(registry: DataFrame) -> DataFrame:
@@ -21,29 +22,17 @@ def tax_root_edges(registry: DataFrame) -> DataFrame:
     )
 
 
-def operator_groups_by_tax_root(registry: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of ids linked by shared roots, by min-label propagation.
+def operator_groups_by_tax_root(registry: DataFrame) -> DataFrame:
+    """Groups of ids connected, directly or through others, by shared roots.
 
-    Each round gives every root the least label of its ids and every id the
-    least label of its roots; rounds repeat until no label changes (at most
-    the component diameter). Labels are checkpointed each round.
+    Every id is linked to the smallest id of each of its roots, which gives one
+    edge for each registered root instead of one for each pair of ids.
     """
-    checkpoint_dir(registry.sparkSession)
-    edges = tax_root_edges(registry).checkpoint()
+    edges = stage(tax_root_edges(registry), "tax-roots")
+    hubs = edges.groupBy("root").agg(F.min("id").alias("hub"))
+    linked = connected_components(edges.join(hubs, "root"), "id", "hub")
     nodes = registry.select(strip_ws("REGISTRO_OPERADORA").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    labels = nodes.withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        root_label = edges.join(labels, "id").groupBy("root").agg(F.min("label").alias("_rl"))
-        id_best = edges.join(root_label, "root").groupBy("id").agg(F.min("_rl").alias("_best"))
-        updated = (
-            labels.join(id_best, "id", "left")
-            .select("id", F.least("label", F.coalesce("_best", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
+    labels = stage(nodes.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("label")), "tax-groups")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     group_roots = (
         edges.join(labels, "id").groupBy("label").agg(F.array_sort(F.collect_set("root")).alias("roots"))
