@@ -1,0 +1,30 @@
+"""Positions and running totals within groups of any size.
+
+A window over a whole group would sort the group in one task. Here each group
+is cut into spans by the value it is ordered by; sums of the spans before are
+added to what a window over one span gives.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def running_total(rows: DataFrame, group: list[str], span: str, order: list[Column], amount: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the earlier rows of the row's group.
+
+    ``span`` must rise with ``order`` within a group and take a bounded number
+    of values there (some thousands). Column names beginning with ``_before``
+    are used in between.
+    """
+    sums = rows.groupBy(*group, span).agg(F.sum(amount).alias("_before_sum"))
+    spans = Window.partitionBy(*group).orderBy(span).rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*group, span, F.coalesce(F.sum("_before_sum").over(spans), F.lit(0)).alias("_before_span"))
+    own = Window.partitionBy(*group, span).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("_before_own", F.coalesce(F.sum(amount).over(own), F.lit(0)))
+        .join(before, [*group, span])
+        .withColumn(name, F.col("_before_span") + F.col("_before_own"))
+        .drop("_before_own", "_before_span")
+    )
