@@ -14,7 +14,6 @@ import re
 import string
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from operator import sub
 
 import numpy as np
@@ -177,11 +176,6 @@ def longest_prefix(table: bytes, budget: int) -> int:
     return int(fits[-1]) + 1 if len(fits) else 0
 
 
-@lru_cache(maxsize=1)
-def _counter(tokenizer_json: str) -> PrefixCounter:
-    return PrefixCounter(tokenizer_json)
-
-
 def token_counts(
     docs: DataFrame, tokenizer_path: str, limit: int = 512, id_col: str = "doc_id", text_col: str = "text", keep_tables: bool = False
 ) -> DataFrame:
@@ -195,10 +189,13 @@ def token_counts(
     MB) is read once and broadcast.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": f.read()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(shared.value)
+        known = shared.value
+        if "counter" not in known:  # a worker keeps it, and the words it has seen, for its next tasks
+            known["counter"] = PrefixCounter(known["tokenizer"])
+        counter = known["counter"]
         for batch in batches:
             rows = []
             for value in batch.column(1):

@@ -140,11 +140,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without words, or a NULL text, scores 0 and has no worst sentence.
     Repeated rows and NULL ids are returned as they come.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(t.as_py() or "") for t in batch.column(1)]
+            found = [model.score(t.as_py() or "") for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([w for _, w in found], pa.string())],
                 names=["doc_id", "score", "worst_sentence"],
