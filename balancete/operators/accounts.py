@@ -14,7 +14,7 @@ from balancete.operators.ledger import with_file_period
 EXPENSE_NATURE = "despesa"
 
 
-def account_hierarchy_paths(chart: DataFrame, max_steps: int | None = None) -> DataFrame:
+def account_hierarchy_paths(chart: DataFrame) -> DataFrame:
     """Every account's root, depth and root-to-account path, following parent links.
 
     One join per level: each step moves every unfinished walk one parent up,
@@ -35,11 +35,7 @@ def account_hierarchy_paths(chart: DataFrame, max_steps: int | None = None) -> D
         F.lit(False).alias("_done"),
         F.lit(False).alias("broken"),
     )
-    steps = max_steps if max_steps is not None else chart.count() + 1
-    for _ in range(steps):
-        active = walks.filter(~F.col("_done"))
-        if active.isEmpty():
-            break
+    while not (active := walks.filter(~F.col("_done"))).isEmpty():
         finished = walks.filter(F.col("_done"))
         step = (
             active.join(links, active["_cur"] == links["_code"], "left")

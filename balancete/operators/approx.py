@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,11 @@ HEAVY_TRACKED = 10_000
 
 
 def approx_operators_by_state(validated: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
-    """Estimated distinct operator ids per (state, quarter) from a theta sketch."""
-    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(REG_ANS, {int(lg_entries)}))")
+    """Estimated distinct operator ids per (state, quarter) from a theta sketch.
+
+    The sketch passes over empty text, so ids are counted with a mark before them.
+    """
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(concat('=', REG_ANS), {int(lg_entries)}))")
     return validated.groupBy("UF", "Ano", "Trimestre").agg(sketch.cast("double").alias("operadoras_aprox"))
 
 
@@ -37,14 +42,17 @@ def approx_amount_quantiles(validated: DataFrame, accuracy: int = PERCENTILE_ACC
 
 
 def approx_heavy_operators(
-    lines: DataFrame, min_share: float = 0.01, tracked: int = HEAVY_TRACKED, max_keys: int = 200
+    lines: DataFrame, min_share: float = 0.01, tracked: int = HEAVY_TRACKED
 ) -> DataFrame:
     """Operator ids holding at least ``min_share`` of all ledger lines, from one sketch pass.
 
     A frequent-items sketch over the stripped id (NULL counted in the total
     only) gives estimated counts; keys are kept at three quarters of the
-    threshold, which keeps every key above it and none below half of it.
+    threshold, which keeps every key above it and none below half of it. No
+    more than ``1 / (0.5 * min_share)`` keys can pass, so that many are asked for.
     """
+    max_keys = math.ceil(2 / min_share) + 1
+    tracked = max(tracked, 50 * max_keys)
     top = lines.select(strip_ws("REG_ANS").alias("_key")).agg(
         F.expr(f"approx_top_k(_key, {int(max_keys)}, {int(tracked)})").alias("_top"),
         F.count(F.lit(1)).alias("_n"),

@@ -28,7 +28,7 @@ def request_kind(path: Column) -> Column:
 
 
 def request_load_by_client(requests: DataFrame) -> DataFrame:
-    """Requests, time span, active days and share per (client, endpoint kind)."""
+    """Requests, time span, active UTC days and share per (client, endpoint kind)."""
     reqs = distinct_requests(requests).withColumn("kind", request_kind(F.col("path")))
     total = reqs.select(F.count(F.lit(1))).scalar()
     return (
@@ -37,7 +37,7 @@ def request_load_by_client(requests: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("requests"),
             F.min("requested_at").alias("first_at"),
             F.max("requested_at").alias("last_at"),
-            F.count_distinct(F.to_date(F.col("requested_at"))).alias("active_days"),
+            F.count_distinct(F.floor(F.unix_seconds("requested_at") / 86_400)).alias("active_days"),
         )
         .withColumn("share", ratio(F.col("requests"), total))
     )
@@ -122,7 +122,7 @@ def answer_logged_detail_requests(requests: DataFrame, validated: DataFrame) ->
     reqs = (
         distinct_requests(requests.filter(F.col("path").rlike(DETAIL_PATH)))
         .withColumn("cnpj", F.regexp_extract("path", DETAIL_PATH, 1))
-        .withColumn("kind", F.when(F.col("path").endswith("/despesas"), "history").otherwise("detail"))
+        .withColumn("kind", F.when(F.regexp_extract("path", DETAIL_PATH, 2) != "", "history").otherwise("detail"))
     )
     # One row per tax id; adaptive execution broadcasts it when its measured size is small.
     facts = operator_facts_by_cnpj(validated).withColumnRenamed("CNPJ", "cnpj")

@@ -17,11 +17,6 @@ from balancete.operators.ledger import valid_for_summary
 
 V = "ValorDespesas_num"
 
-# The sample deviation is reported to 4 decimal places: floating-point
-# summation order differs between engines and runs in the last bits, and the
-# rounded figure is stable (the published table keeps cents).
-STDDEV_DIGITS = 4
-
 # Collation under which names and states compare like the operators' database:
 # case-, accent- and trailing-space-insensitive.
 DB_COLLATION = "UNICODE_CI_AI_RTRIM"
@@ -51,18 +46,12 @@ def expense_summary(validated: DataFrame) -> DataFrame:
             "UF",
             "TotalDespesas",
             ratio(F.col("TotalDespesas"), F.col("_n")).alias("MediaDespesas"),
-            F.round("_sd", STDDEV_DIGITS).alias("DesvioPadrao"),
+            F.col("_sd").alias("DesvioPadrao"),
         )
         .orderBy(F.desc("TotalDespesas"), "RazaoSocial", "UF")
     )
 
 
-def _group_cols(collation: str | None, *names: str) -> list[Column]:
-    if collation is None:
-        return [F.col(n) for n in names]
-    return [F.collate(F.col(n), collation).alias(f"_k_{n}") for n in names]
-
-
 def quarter_totals(validated: DataFrame, require_names: bool = True) -> DataFrame:
     """Sum and line count per exact (RazaoSocial, UF, Ano, Trimestre)."""
     df = _numeric(validated)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators import ledger
-from balancete.operators.summaries import STDDEV_DIGITS
 from balancete.operators.versions import IDENTITY, LINE_COLUMNS, version_order
 from balancete.functions.amounts import ratio
 
@@ -118,27 +117,38 @@ def summary_from_state(state: DataFrame) -> DataFrame:
             "UF",
             F.col("total").cast("decimal(28,2)").alias("TotalDespesas"),
             ratio(F.col("total"), F.col("n")).alias("MediaDespesas"),
-            F.round(F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / (F.col("n") - 1))), STDDEV_DIGITS)
+            F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / (F.col("n") - 1)))
             .alias("DesvioPadrao"),
         )
         .orderBy(F.desc("TotalDespesas"), "RazaoSocial", "UF")
     )
 
 
-def refresh_summary(spark: SparkSession, state_dir: str, batch: DataFrame, registry: DataFrame) -> str:
-    """Fold one batch of landed lines into the summary state; return the new version path.
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path is there; an unreachable store raises an error."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
-    The state has one row per group, so each version is small; the pointer
-    file ``current`` names the version readers should use.
+
+def refresh_summary(spark: SparkSession, state_dir: str, batch: DataFrame, registry: DataFrame, batch_id: str) -> str:
+    """Fold one batch of landed lines into the summary state; return the version that holds it.
+
+    The state has one row per group, so each version is small. The log
+    ``published`` gets one row for each batch once its version is complete, and
+    nothing is ever overwritten: after a crash the last logged version still
+    holds, and a batch whose id is in the log is not folded in again.
     """
-    pointer = f"{state_dir}/current"
-    try:
-        previous = spark.read.text(pointer).first()[0]
-        state = spark.read.parquet(previous)
-    except Exception:  # no published version yet
-        state = None
+    log = f"{state_dir}/published"
+    entries = []
+    if _exists(spark, log):
+        entries = spark.read.schema("number int, version string, batch_id string").parquet(log).orderBy("number").collect()
+    for entry in entries:
+        if entry.batch_id == batch_id:
+            return entries[-1].version
+    state = spark.read.parquet(entries[-1].version) if entries else None
     merged = merge_summary_state(state, summary_state_delta(batch, registry))
     version = f"{state_dir}/v={uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
+    entry = spark.createDataFrame([(len(entries), version, batch_id)], "number int, version string, batch_id string")
+    entry.coalesce(1).write.mode("append").parquet(log)
     return version

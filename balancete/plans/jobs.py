@@ -419,10 +419,12 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     state_dir = new_work_dir(spark, "summary-state")
     lines = tables.ledger_lines(spark, data_dir)
     registry = tables.operator_registry(spark, data_dir)
-    years = sorted(r[0] for r in lines.select(F.year("loaded_at").alias("y")).distinct().collect())
+    first, last = lines.agg(F.year(F.min("loaded_at")), F.year(F.max("loaded_at"))).first()
     version = None
-    for y in years:
-        version = incremental.refresh_summary(spark, state_dir, lines.filter(F.year("loaded_at") == y), registry)
+    for y in range(first, last + 1) if first else ():
+        # a range of the column itself, so that the scan skips row groups of other years
+        landed = (F.col("loaded_at") >= F.lit(f"{y}-01-01").cast("timestamp")) & (F.col("loaded_at") < F.lit(f"{y + 1}-01-01").cast("timestamp"))
+        version = incremental.refresh_summary(spark, state_dir, lines.filter(landed), registry, batch_id=str(y))
     if version is None:
         return summaries.expense_summary(validated(spark, data_dir).limit(0))
     return incremental.summary_from_state(spark.read.parquet(version))

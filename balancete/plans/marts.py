@@ -43,15 +43,23 @@ def published_registry(registry: DataFrame) -> DataFrame:
 def publish_expense_tables(
     validated: DataFrame, registry: DataFrame, location: str, database: str = DATABASE
 ) -> DataFrame:
-    """Publish validated lines, registry and summary; return (table_name, row_count)."""
+    """Publish validated lines, registry and summary; return (table_name, row_count).
+
+    All three are written before any is published, so a failed write leaves
+    every published table as it was.
+    """
     spark = validated.sparkSession
     sinks.create_database(spark, database, location)
-    sinks.publish_table(
-        validated.select(*PUBLISHED_LINE_COLUMNS), database, "despesas_consolidadas", location,
-        bucket_by=(LINE_BUCKETS, "REG_ANS"), sort_by=("RazaoSocial", "UF"),
-    )
-    sinks.publish_table(published_registry(registry), database, "operadoras_cadastro", location)
-    sinks.publish_table(summaries.expense_summary(validated), database, "despesas_agregadas", location)
+    versions = {
+        "despesas_consolidadas": sinks.write_version(
+            validated.select(*PUBLISHED_LINE_COLUMNS), database, "despesas_consolidadas", location,
+            bucket_by=(LINE_BUCKETS, "REG_ANS"), sort_by=("RazaoSocial", "UF"),
+        ),
+        "operadoras_cadastro": sinks.write_version(published_registry(registry), database, "operadoras_cadastro", location),
+        "despesas_agregadas": sinks.write_version(summaries.expense_summary(validated), database, "despesas_agregadas", location),
+    }
+    for table, (staging, path) in versions.items():
+        sinks.publish_version(spark, database, table, staging, path)
     return sinks.table_counts(spark, database, PUBLISHED)
 
 

@@ -2,7 +2,7 @@
 SELECT RazaoSocial, UF,
     CAST(SUM(ValorDespesas_num) AS DECIMAL(28,2)) AS TotalDespesas,
     CAST(SUM(ValorDespesas_num) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS MediaDespesas,
-    ROUND(STDDEV_SAMP(CAST(ValorDespesas_num AS DOUBLE)), 4) AS DesvioPadrao
+    STDDEV_SAMP(CAST(ValorDespesas_num AS DOUBLE)) AS DesvioPadrao
 FROM summary_lines
 GROUP BY RazaoSocial, UF
 ORDER BY TotalDespesas DESC, RazaoSocial, UF

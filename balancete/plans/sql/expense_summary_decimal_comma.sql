@@ -2,7 +2,7 @@
 SELECT RazaoSocial, UF,
     CAST(SUM(v) AS DECIMAL(28,2)) AS TotalDespesas,
     CAST(SUM(v) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS MediaDespesas,
-    ROUND(STDDEV_SAMP(CAST(v AS DOUBLE)), 4) AS DesvioPadrao
+    STDDEV_SAMP(CAST(v AS DOUBLE)) AS DesvioPadrao
 FROM (
     SELECT e.*, CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(t AS DECIMAL(18,2)) END AS v
     FROM (SELECT l.*, replace(replace(regexp_replace(l.VL_SALDO_FINAL, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'), '.', ''), ',', '.') AS t,

@@ -1,17 +1,16 @@
--- Top growth with names and states grouped without case, accents or trailing spaces.
-, keyed AS (
-    SELECT *, lower(strip_accents(rtrim(RazaoSocial, ' '))) AS kr, lower(strip_accents(rtrim(UF, ' '))) AS ku,
-        CAST(Ano AS VARCHAR) || '_' || Trimestre AS periodo
+-- Top growth where names and states that differ in case, accents or trailing spaces are one operator.
+, series AS (
+    SELECT lower(strip_accents(rtrim(RazaoSocial, ' '))) AS name_key, lower(strip_accents(rtrim(UF, ' '))) AS state_key,
+        Ano || '_' || Trimestre AS quarter, SUM(ValorDespesas_num) AS amount, MIN(RazaoSocial) AS name, MIN(UF) AS state
     FROM validated
     WHERE ValorDespesas_num IS NOT NULL AND RazaoSocial IS NOT NULL AND UF IS NOT NULL AND Ano IS NOT NULL AND Trimestre IS NOT NULL
-), per_quarter AS (
-    SELECT kr, ku, periodo, SUM(ValorDespesas_num) AS total FROM keyed GROUP BY kr, ku, periodo
-), names AS (
-    SELECT kr, ku, MIN(RazaoSocial) AS RazaoSocial, MIN(UF) AS UF, MIN(periodo) AS p1, MAX(periodo) AS p2 FROM keyed GROUP BY kr, ku
+    GROUP BY 1, 2, 3
+), ends AS (
+    SELECT MIN(name) AS RazaoSocial, MIN(state) AS UF, ARG_MIN(amount, quarter) AS total_primeiro, ARG_MAX(amount, quarter) AS total_ultimo
+    FROM series GROUP BY name_key, state_key
 )
-SELECT n.RazaoSocial, n.UF, CAST(f.total AS DECIMAL(28,2)) AS total_primeiro, CAST(l.total AS DECIMAL(28,2)) AS total_ultimo,
-    CASE WHEN f.total > 0 THEN CAST(l.total - f.total AS DOUBLE) / CAST(f.total AS DOUBLE) * 100 END AS crescimento_percentual
-FROM names n
-JOIN per_quarter f ON f.kr = n.kr AND f.ku = n.ku AND f.periodo = n.p1
-JOIN per_quarter l ON l.kr = n.kr AND l.ku = n.ku AND l.periodo = n.p2
-ORDER BY crescimento_percentual DESC NULLS LAST, n.RazaoSocial, n.UF LIMIT 5
+SELECT RazaoSocial, UF, total_primeiro::DECIMAL(28,2) AS total_primeiro, total_ultimo::DECIMAL(28,2) AS total_ultimo,
+    CASE WHEN total_primeiro > 0 THEN (total_ultimo - total_primeiro)::DOUBLE / total_primeiro::DOUBLE * 100 END AS crescimento_percentual
+FROM ends
+ORDER BY crescimento_percentual DESC NULLS LAST, RazaoSocial, UF
+LIMIT 5

@@ -1,19 +1,14 @@
--- Five groups with the largest growth from their own first to last quarter,
--- written with joins on the per-quarter totals as the analysts' database does.
-, per_quarter AS (
-    SELECT RazaoSocial, UF, Ano, Trimestre, CAST(Ano AS VARCHAR) || '_' || Trimestre AS periodo, SUM(ValorDespesas_num) AS total
+-- The five operators that grew most from the first quarter they reported to the last.
+, series AS (
+    SELECT RazaoSocial, UF, Ano || '_' || Trimestre AS quarter, SUM(ValorDespesas_num) AS amount
     FROM validated
     WHERE ValorDespesas_num IS NOT NULL AND RazaoSocial IS NOT NULL AND UF IS NOT NULL AND Ano IS NOT NULL AND Trimestre IS NOT NULL
-    GROUP BY RazaoSocial, UF, Ano, Trimestre
-), bounds AS (
-    SELECT RazaoSocial, UF, MIN(periodo) AS p1, MAX(periodo) AS p2 FROM per_quarter GROUP BY RazaoSocial, UF
+    GROUP BY ALL
+), ends AS (
+    SELECT RazaoSocial, UF, ARG_MIN(amount, quarter) AS total_primeiro, ARG_MAX(amount, quarter) AS total_ultimo FROM series GROUP BY ALL
 )
-SELECT b.RazaoSocial, b.UF,
-    CAST(f.total AS DECIMAL(28,2)) AS total_primeiro,
-    CAST(l.total AS DECIMAL(28,2)) AS total_ultimo,
-    CASE WHEN f.total > 0 THEN CAST(l.total - f.total AS DOUBLE) / CAST(f.total AS DOUBLE) * 100 END AS crescimento_percentual
-FROM bounds b
-JOIN per_quarter f ON f.RazaoSocial = b.RazaoSocial AND f.UF = b.UF AND f.periodo = b.p1
-JOIN per_quarter l ON l.RazaoSocial = b.RazaoSocial AND l.UF = b.UF AND l.periodo = b.p2
-ORDER BY crescimento_percentual DESC NULLS LAST, b.RazaoSocial, b.UF
+SELECT RazaoSocial, UF, total_primeiro::DECIMAL(28,2) AS total_primeiro, total_ultimo::DECIMAL(28,2) AS total_ultimo,
+    CASE WHEN total_primeiro > 0 THEN (total_ultimo - total_primeiro)::DOUBLE / total_primeiro::DOUBLE * 100 END AS crescimento_percentual
+FROM ends
+ORDER BY crescimento_percentual DESC NULLS LAST, RazaoSocial, UF
 LIMIT 5

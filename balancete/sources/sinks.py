@@ -30,33 +30,46 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: st
     writer.csv(path)
 
 
-def publish_table(
+def write_version(
     df: DataFrame,
     database: str,
     table: str,
     location: str,
     bucket_by: tuple[int, str] | None = None,
     sort_by: tuple[str, ...] = (),
-) -> None:
-    """Replace ``database.table`` with ``df`` without a moment of missing or partial data.
-
-    The rows are written under a new version folder as a staging table; only
-    after that write succeeds is the old table dropped (its files are kept)
-    and the staging table renamed. A failed write leaves the old table as it
-    was. ``bucket_by=(n, column)`` with ``sort_by`` lays the table out for
-    lookups by that column and cheap scans by the sort columns.
+) -> tuple[str, str]:
+    """Write ``df`` as a new version of a table without publishing it; return (staging table, folder).
+
+    ``bucket_by=(n, column)`` with ``sort_by`` lays the table out for lookups by
+    that column and cheap scans by the sort columns.
     """
-    spark = df.sparkSession
     version = uuid.uuid4().hex[:12]
-    staging = f"{table}__v{version}"
-    writer = df.write.mode("errorifexists").format("parquet").option("path", f"{location.rstrip('/')}/{table}/v={version}")
+    staging, path = f"{table}__v{version}", f"{location.rstrip('/')}/{table}/v={version}"
+    writer = df.write.mode("errorifexists").format("parquet").option("path", path)
     if bucket_by:
-        writer = writer.bucketBy(bucket_by[0], bucket_by[1])
+        writer = writer.bucketBy(*bucket_by)
         if sort_by:
             writer = writer.sortBy(*sort_by)
     writer.saveAsTable(f"{database}.{staging}")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-    spark.sql(f"ALTER TABLE {database}.{staging} RENAME TO {database}.{table}")
+    return staging, path
+
+
+def publish_version(spark: SparkSession, database: str, table: str, staging: str, path: str) -> None:
+    """Make a written version the table's content by one change of the catalog.
+
+    An existing table is pointed to the new folder, so readers always find it
+    whole, old or new. Its columns must be those of the new version. Files of
+    earlier versions stay.
+    """
+    name, new = f"{database}.{table}", f"{database}.{staging}"
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        return
+    if spark.table(name).dtypes != spark.table(new).dtypes:
+        raise ValueError(f"{name} has other columns than its new version")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    spark.sql(f"DROP TABLE {new}")
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:

@@ -83,8 +83,9 @@ def start_ledger_ingest(lines: DataFrame, sink: str, checkpoint: str) -> Streami
 # Deduplication of exact repeats -----------------------------------------
 
 def row_digest() -> F.Column:
-    """SHA-256 of a whole ledger row, NULL-aware (NULL and empty text differ)."""
-    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in LINE_COLUMNS]
+    """SHA-256 of a whole ledger row; NULL differs from empty text, and each value is led by its length."""
+    texts = [F.col(c).cast("string") for c in LINE_COLUMNS]
+    parts = [F.coalesce(F.concat(F.char_length(t).cast("string"), F.lit(":"), t), F.lit("n")) for t in texts]
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
 

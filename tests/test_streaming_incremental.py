@@ -109,7 +109,8 @@ def test_incremental_summary_equals_full(spark, sf_small, splits):
             cond = cond & (F.col("line_no") > edges[i])
         if edges[i + 1] is not None:
             cond = cond & (F.col("line_no") <= edges[i + 1])
-        version = incremental.refresh_summary(spark, state_dir, lines.filter(cond), registry)
+        version = incremental.refresh_summary(spark, state_dir, lines.filter(cond), registry, f"part-{i}")
+    assert incremental.refresh_summary(spark, state_dir, lines, registry, "part-0") == version  # a replay changes nothing
     got = compare.spark_rows(incremental.summary_from_state(spark.read.parquet(version)))
     want = compare.spark_rows(summaries.expense_summary(ledger.validated_lines(lines, registry)))
     assert compare.same_multiset(got, want), compare.diff(got, want)
