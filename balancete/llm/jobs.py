@@ -35,7 +35,9 @@ def document_form(text: Column) -> Column:
     return F.when(length < 1_000, "note").when(length < 8_000, "article").otherwise("long read")
 
 
-MIXTURE_LEVELS = {"domain": document_form(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
+def mixture_levels() -> dict[str, Column]:
+    """Levels of the mixture's tree over the documents table, from the top."""
+    return {"domain": document_form(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
 
 
 def _held_out() -> Column:
@@ -62,7 +64,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents taken for training, with repetitions, so that small domains, languages and sources weigh more."""
-    return mix_to_weights(_table(spark, data_dir, "documents"), MIXTURE_LEVELS).drop("text_hash")
+    return mix_to_weights(_table(spark, data_dir, "documents"), mixture_levels()).drop("text_hash")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.llm.decontaminate import contaminated_documents
-from balancete.llm.jobs import MAX_BITS, MIXTURE_LEVELS, SHARDS, SHINGLE_WORDS
+from balancete.llm.jobs import MAX_BITS, SHARDS, SHINGLE_WORDS, mixture_levels
 from balancete.llm.mixing import mix_to_weights
 from balancete.llm.shards import interleaved_shards
 from balancete.llm.simhash import keep_one_per_group
@@ -54,7 +54,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that bring domains, languages and sources nearest to their target weights."""
-    taken = mix_to_weights(docs, MIXTURE_LEVELS, budget_ratio=MIXTURE_SHARE, max_epochs=1)
+    taken = mix_to_weights(docs, mixture_levels(), budget_ratio=MIXTURE_SHARE, max_epochs=1)
     everything = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
     left = everything.join(taken, everything["doc_id"].eqNullSafe(taken["doc_id"]) & (everything["text_hash"] == taken["text_hash"]), "left_anti")
     return _without(docs, left)
