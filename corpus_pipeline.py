@@ -12,7 +12,7 @@ beside those of the documents table are carried along, whatever their names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.llm.decontaminate import contaminated_documents
@@ -29,17 +29,28 @@ from balancete.session import new_work_dir, stage
 MIXTURE_SHARE = 0.9
 
 
+def _identity(docs: DataFrame) -> Column:
+    """What tells documents apart: doc_id and text, as an id may be missing or repeated."""
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"].cast("string")).alias("text_hash"))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with the whole identity in place of doc_id, so that decisions name the document they are about."""
+    return docs.withColumn("doc_id", _identity(docs))
+
+
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose doc_id, or lack of one, is in ``removed``."""
-    gone = bounded_broadcast(stage(removed.select(F.col("doc_id").alias("_gone")).distinct(), "removed-documents"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+    """``docs`` but for the documents whose identity is a doc_id of ``removed``."""
+    gone = stage(removed.select("doc_id.doc_id", "doc_id.text_hash").distinct().toDF("_id", "_hash"), "removed-documents")
+    gone, mine = bounded_broadcast(gone), _identity(docs)
+    return docs.join(gone, mine["doc_id"].eqNullSafe(gone["_id"]) & (mine["text_hash"] == gone["_hash"]), "left_anti")
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = fit_toxicity(*labelled_sample(docs, labels))
-    return _without(docs, score_toxicity(docs, model).filter("score >= 0.5 and doc_id is not null"))
+    return _without(docs, score_toxicity(_identified(docs), model).filter("score >= 0.5 and doc_id.doc_id is not null"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,15 +60,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat a benchmark item."""
-    return _without(docs, contaminated_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return _without(docs, contaminated_documents(_identified(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that bring domains, languages and sources nearest to their target weights."""
     taken = mix_to_weights(docs, mixture_levels(), budget_ratio=MIXTURE_SHARE, max_epochs=1)
-    everything = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
-    left = everything.join(taken, everything["doc_id"].eqNullSafe(taken["doc_id"]) & (everything["text_hash"] == taken["text_hash"]), "left_anti")
-    return _without(docs, left)
+    everything = docs.select(_identity(docs).alias("doc_id"))
+    same = everything["doc_id.doc_id"].eqNullSafe(taken["doc_id"]) & (everything["doc_id.text_hash"] == taken["text_hash"])
+    return _without(docs, everything.join(taken, same, "left_anti"))
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

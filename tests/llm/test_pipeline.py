@@ -56,6 +56,22 @@ def test_mixture_keeps_whole_documents_near_the_budget(spark, corpus):
     assert abs(size(kept) / size(docs) - cp.MIXTURE_SHARE) < 0.05
 
 
+def test_one_document_does_not_take_others_with_its_id_along(spark, corpus):
+    folder, rng = corpus[0], random.Random(1)
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").filter("item_id = 1").first().text
+    clean = [(i, words(rng, 50)) for i in (None, None, 7, 7)]
+    rows = [(i, t, "en", "web", "x", 1, 2) for i, t in [*clean, (None, leak), (7, leak)]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    texts = lambda d: {r.text for r in d.collect()}
+    assert texts(cp.decontamination(spark, docs, folder)) == {t for _, t in clean}
+
+
+def test_mixture_leaves_out_only_single_rows_without_id(spark, corpus):
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(None, words(rng, 50), "en", "web", "x", 1, 2) for _ in range(40)], SCHEMA)
+    assert cp.mixture(spark, docs, corpus[0]).count() == 36
+
+
 def test_whole_run(spark, corpus):
     folder, planted = corpus
     rows = cp.run(spark, folder).collect()
