@@ -25,13 +25,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe template noframes xmp".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
 # Elements that never hold the article's own text.
-APART = RAW | frozenset("head nav aside footer form button select option svg canvas object audio video dialog menu map".split())
+APART = RAW | frozenset("head nav aside footer button select option svg canvas object audio video dialog menu map".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
-# Words in class and id names of such elements.
+# Words in class and id names of such elements. Names of wrappers around the article can hold them too.
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|gdpr|notice|popup|modal"
     r"|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|comments?|commentlist|replies|respond|disqus|pagination|pager|widget)(?=$|[\s_-])"
 )
+# How class and id of a list of comments begin; it can be longer than the article.
+COMMENTS = re.compile(r"(?:comments?|commentlist|replies|respond|disqus)(?=$|[\s_-](?!open|closed|enabled))")
+# Characters outside links that can be an article, however short.
+LEAST_ARTICLE = 140
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 # Elements that end an open one of the same kind, and what shields those further out.
 ENDS = {
@@ -40,19 +44,21 @@ ENDS = {
 }
 
 
-def _is_apart(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_apart(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element is set apart for certain, whether it looks so as a form or by its name, and whether that is one of comments."""
     if tag in APART or tag == "header" and not in_article:
-        return True
+        return True, False, False
     if not attributes or tag in ("html", "body", "main", "article"):
-        return False
+        return False, tag == "form", False
     found = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)}
-    return (
+    certain = (
         "hidden" in found
         or found.get("aria-hidden") == "true"
         or found.get("role") in APART_ROLES
         or "display:none" in found.get("style", "").replace(" ", "")
-        or any(APART_NAMES.search(found.get(k, "")) for k in ("class", "id"))
     )
+    names = [found.get(k, "") for k in ("class", "id")]
+    return certain, tag == "form" or any(map(APART_NAMES.search, names)), any(map(COMMENTS.match, names))
 
 
 class _Page:
@@ -63,6 +69,7 @@ class _Page:
 
     def __init__(self, html: str):
         self.parent, self.link, self.article = [-1], [False], [False]
+        self.doubtful, self.titled, self.comments = [False], [False], [False]
         self.runs: list[tuple[int, str | None]] = []
         stack, tags = [0], ["body"]
         skipped = 0  # depth of the stack at which an element set apart began
@@ -111,10 +118,13 @@ class _Page:
                             break
                     elif tags[depth] in shields:
                         break
-            if not skipped and _is_apart(tag, m[3], "article" in tags or "main" in tags):
-                skipped = len(tags)
+            doubtful = comments = False
+            if not skipped:
+                certain, doubtful, comments = _is_apart(tag, m[3], "article" in tags or "main" in tags)
+                if certain:
+                    skipped = len(tags)
             tags.append(tag)
-            if skipped or tag in INLINE and tag != "a":
+            if skipped or tag in INLINE and tag != "a" and not doubtful:
                 stack.append(stack[-1])  # formatting is part of the text around it
                 continue
             up = stack[-1]
@@ -122,13 +132,54 @@ class _Page:
             self.parent.append(up)
             self.link.append(tag == "a" or self.link[up])
             self.article.append(tag in ("article", "main"))
-            if tag != "a":
+            self.doubtful.append(doubtful)
+            self.comments.append(comments or self.comments[up])
+            self.titled.append(tag in ("h1", "article", "main"))
+            if tag not in INLINE:
                 self.runs.append((stack[-1], None))
+        self.apart = self._apart()
+        self.runs = [run for run in self.runs if not self.apart[run[0]]]
+
+    def _apart(self) -> list[bool]:
+        """Which elements are, or lie in, forms and named elements that do not hold the article.
+
+        One with most of the page's text outside links and comments is taken for
+        a wrapper around the article if it holds the title or an element marked as
+        article, or if none is marked and too little text is left without it.
+        Nothing is set apart if that would leave hardly any text and no marked
+        article, as when the article is dealt over many named elements.
+        """
+        n = len(self.parent)
+        apart = [False] * n
+        if not any(self.doubtful):
+            return apart
+        own, titled, total = [0] * n, list(self.titled), 0
+        for node, text in self.runs:
+            if text and not self.link[node]:
+                total += len(text.strip())
+                own[node] += len(text.strip()) * (not self.comments[node])
+        held, nearest, direct = list(own), [0] * n, [0] * n
+        for node in range(n - 1, 0, -1):
+            held[self.parent[node]] += held[node]
+            titled[self.parent[node]] |= titled[node]
+        for node in range(n):
+            nearest[node] = node if self.doubtful[node] else nearest[max(self.parent[node], 0)]
+            direct[nearest[node]] += own[node]
+        left = direct[0]
+        for node in range(1, n):
+            apart[node] = apart[self.parent[node]]
+            if self.doubtful[node] and not apart[node]:
+                if 2 * held[node] > held[0] and (titled[node] or left < LEAST_ARTICLE and not any(self.article)):
+                    left += direct[node]
+                else:
+                    apart[node] = True
+        marked = any(a and not b for a, b in zip(self.article, apart))
+        return apart if marked or left >= min(LEAST_ARTICLE, total - left) else [False] * n
 
     def densities(self) -> tuple[list[float], list[float]]:
         """Density of each element, and the sum of its children's."""
         n = len(self.parent)
-        chars, linked, tags, link_tags = [0] * n, [0] * n, [1] * n, [int(x) for x in self.link]
+        chars, linked, tags, link_tags = [0] * n, [0] * n, [int(not x) for x in self.apart], [int(x and not y) for x, y in zip(self.link, self.apart)]
         for node, text in self.runs:
             if text:
                 length = len(text.strip())
@@ -154,6 +205,8 @@ def main_text(html: str) -> str:
     """The article of a page as blocks with an empty line between them; empty if the page has no text.
 
     Where the densest part lies in an element marked as article, all of that is taken.
+    Forms and elements named like a sidebar or comments are left out, unless they
+    are wrappers around the article.
     """
     page = _Page(html)
     density, sums = page.densities()

@@ -1,5 +1,7 @@
 """Main text of made-up pages whose article is known."""
 
+import pytest
+
 from balancete.llm.html_text import extract_main_text, main_text
 
 PARAGRAPHS = [
@@ -26,6 +28,24 @@ def test_article_without_the_rest():
     assert main_text(page(marked)) == "\n\n".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize("wrapper", ['div class="site has-sidebar"', 'div id="content-sidebar-wrap"', 'div class="elementor-widget"', 'form action="/page.aspx"'])
+@pytest.mark.parametrize("comments", [1, 40])
+def test_wrappers_around_the_article(wrapper, comments):
+    marked = "".join(f"<p>{p.replace('&', '&amp;')}</p>" for p in PARAGRAPHS)
+    said = "<p>I remember that winter well, it was the coldest one of my whole life.</p>"
+    whole = page(marked).replace(said, said * comments)
+    for begin, end in (("<body>", "</body>"), ('<div class="content">', "</div>\n<div class=\"sidebar")):
+        at = whole.index(begin) + len(begin)
+        to = whole.index(end, at)
+        wrapped = f"{whole[:at]}<{wrapper}>{whole[at:to]}</{wrapper.split()[0]}>{whole[to:]}"
+        assert main_text(wrapped) == "\n\n".join(PARAGRAPHS)
+
+
+def test_article_in_many_named_elements():
+    widgets = "".join(f'<div class="elementor-widget"><p>{p}</p></div>' for p in PARAGRAPHS)
+    assert main_text(f"<nav><a href='/'>Home</a></nav>{widgets}") == "\n\n".join(PARAGRAPHS)
+
+
 def test_markup_references_and_white_space():
     article = "<p>The <b>har</b>bour\n  froze&nbsp;over,<br>and the fer&#114;ies stayed where they were that year.</p>" + f"<p>{PARAGRAPHS[2]}"
     assert main_text(page(article)) == "The harbour froze over, and the ferries stayed where they were that year.\n\n" + PARAGRAPHS[2]
