@@ -16,10 +16,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.operators.joins import bounded_broadcast
+from balancete.operators.joins import bounded_broadcast, has_at_most
 from balancete.session import stage
 
 BATCH_ROWS = 100_000
+# So few rows of undecided lines are settled by one task.
+FEW_ROWS = 50_000
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -62,22 +64,75 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield batch_of(keys, variants, places)
 
 
+def _earliest_near(rows: DataFrame, place: Column) -> Column:
+    """The smallest ``place`` among the lines one edit away that a row of ``rows`` meets, and maybe its own."""
+    equal, same_place = Window.partitionBy("variant"), Window.partitionBy("variant", "left_out")
+    # equal after deleting at the same place: one replacement apart; equal to a whole line: one insertion apart
+    replaced = F.min(place).over(same_place)
+    whole = F.min(F.when(F.col("left_out") < 0, place)).over(equal)
+    longer = F.min(F.when(F.col("left_out") >= 0, place)).over(equal)
+    return F.when(F.col("left_out") >= 0, F.least(replaced, whole)).otherwise(longer)
+
+
+def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key) of the lines that stay, of rows in the order of their lines' places."""
+    near, staying = set(), []
+
+    def settle(key: dict, met: list[tuple[int, int]]) -> None:
+        if not any((v, at) in near or (v, -1) in near if at >= 0 else (v, None) in near for v, at in met):
+            staying.append(key)
+            near.update(met)
+            near.update((v, None) for v, at in met if at >= 0)
+
+    last, met = None, []
+    for batch in batches:
+        for key, variant, at in zip(*(c.to_pylist() for c in batch.columns)):
+            if key != last:
+                if met:
+                    settle(last, met)
+                last, met = key, []
+            met.append((variant, at))
+    if met:
+        settle(last, met)
+    yield pa.RecordBatch.from_arrays([pa.array(staying, pa.struct([("h", pa.int64()), ("g", pa.int64())]))], names=["key"])
+
+
+def _staying(meetings: DataFrame) -> DataFrame:
+    """(key) of the lines that have no earlier line within one edit that stays.
+
+    In each round the lines without an earlier undecided neighbour stay and
+    their neighbours go. Once few rows are undecided, one task settles them in order.
+    """
+    place, found = F.struct("first", "key"), None
+    undecided = meetings
+    while not has_at_most(undecided, FEW_ROWS):
+        earliest = undecided.select("key", place.alias("place"), _earliest_near(undecided, place).alias("near"))
+        stays = earliest.groupBy("key").agg(F.min(F.coalesce("near", "place") >= F.col("place")).alias("stays")).filter("stays")
+        stays = stage(stays.select("key"), "staying-lines")
+        found = stays if found is None else found.union(stays)
+        marked = undecided.join(stays.withColumn("stays", F.lit(1)), "key", "left")
+        beside = marked.select("key", _earliest_near(marked, F.when(F.col("stays") == 1, 1)).alias("beside"), "stays")
+        done = beside.filter("beside = 1 or stays = 1").select("key").distinct()
+        undecided = stage(undecided.join(done, "key", "left_anti"), "undecided-lines")
+    rest = undecided.repartition(1).sortWithinPartitions("first", "key").select("key", "variant", "left_out")
+    rest = stage(rest.mapInArrow(_decide, "key struct<h:long,g:long>"), "staying-lines")
+    return rest if found is None else found.union(rest)
+
+
 def near_lines(candidates: DataFrame) -> DataFrame:
-    """(key, kept) for every line that comes after a line one edit away; kept is the place of the earliest such line.
+    """(key, kept) for every line that comes after a line one edit away that stays; kept is the place of the earliest such line.
 
     ``candidates`` has one row for each distinct line: key, line and first, its earliest place.
     """
     spread = candidates.select("key", "line").repartition("key")
     variants = spread.mapInArrow(_variants, "key struct<h:long,g:long>, variant long, left_out int").join(candidates.select("key", "first"), "key")
+    equal = Window.partitionBy("variant")
+    several = variants.select("*", F.min("key").over(equal).alias("_a"), F.max("key").over(equal).alias("_b")).filter("_a != _b")
+    meetings = stage(several.drop("_a", "_b"), "meeting-lines")
 
-    place = F.struct("first", "key")
-    equal, same_place = Window.partitionBy("variant"), Window.partitionBy("variant", "left_out")
-    # equal after deleting at the same place: one replacement apart; equal to a whole line: one insertion apart
-    replaced = F.min(place).over(same_place)
-    whole = F.min(F.when(F.col("left_out") < 0, place)).over(equal)
-    longer = F.min(F.when(F.col("left_out") >= 0, place)).over(equal)
-    kept = F.least(F.when(F.col("left_out") >= 0, F.least(replaced, whole)).otherwise(longer), place)
-    links = variants.select("key", "first", kept.alias("kept")).filter(F.col("kept.key") != F.col("key")).groupBy("key").agg(F.min("kept").alias("kept"))
+    marked = meetings.join(_staying(meetings).withColumn("stays", F.lit(1)), "key", "left")
+    kept = _earliest_near(marked, F.when(F.col("stays") == 1, F.struct("first", "key")))
+    links = marked.select("key", "stays", kept.alias("kept")).filter("stays is null and kept is not null").groupBy("key").agg(F.min("kept").alias("kept"))
     texts = candidates.select(F.col("key").alias("kept_key"), F.col("line").alias("kept_line"))
     checked = links.select("key", F.col("kept.key").alias("kept_key"), F.col("kept.first").alias("kept")).join(candidates.select("key", "line"), "key").join(texts, "kept_key")
     return checked.filter(F.levenshtein("line", "kept_line", 1) == 1).select("key", "kept")
@@ -87,7 +142,7 @@ def repeated_lines(docs: DataFrame, min_near_chars: int = 20) -> DataFrame:
     """Lines to remove: doc_id, line_no, edits (0 or 1), and the place of the earlier line that stays for them.
 
     A line is removed if an equal line stands earlier, by doc_id and line number,
-    or if its first occurrence comes after a line one edit away. Lines under
+    or if its first occurrence comes after a line one edit away that stays. Lines under
     ``min_near_chars`` characters are only compared for equality, as one edit
     can change all they say. White space around a line does not count, and
     blank lines are never removed. Rows without doc_id come first. Rows

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from balancete.llm import lines as ls
 from balancete.llm.lines import repeated_lines
 
 
@@ -19,9 +22,9 @@ def plain(docs, least):
     first, out = {}, {}
     for place, line in places:
         first.setdefault(line, place)
-    for line, place in first.items():
+    for line, place in first.items():  # in the order of their places
         if len(line) >= least:
-            near = [p for other, p in first.items() if p < place and len(other) >= least and edits(line, other) == 1]
+            near = [p for other, p in first.items() if p < place and p not in out and len(other) >= least and edits(line, other) == 1]
             if near:
                 out[place] = (1, min(near))
     for place, line in places:
@@ -30,7 +33,9 @@ def plain(docs, least):
     return out
 
 
-def test_lines(spark):
+@pytest.mark.parametrize("few", [5, 50_000])
+def test_lines(spark, monkeypatch, few):
+    monkeypatch.setattr(ls, "FEW_ROWS", few)
     rng = random.Random(2)
     pool = ["".join(rng.choice("abcdé ") for _ in range(rng.randrange(6, 40))).strip() for _ in range(40)] + ["", "  ", "a" * 30, "a" * 31, "ab" * 12, "ba" * 12]
     docs = {}
@@ -51,6 +56,14 @@ def test_lines(spark):
     assert repeated_lines(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("few", [0, 50_000])
+def test_removed_lines_remove_no_others(spark, monkeypatch, few):
+    monkeypatch.setattr(ls, "FEW_ROWS", few)
+    text = "\n".join(f"minutes of meeting no. {n}" for n in (11, 12, 22, 32, 33))
+    out = repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert sorted((r["line_no"], r["kept_line_no"]) for r in out) == [(2, 1), (4, 3)]
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     df = spark.createDataFrame([(None, "the same line here"), (3, "the same line here"), (3, "the same line here")], "doc_id long, text string")
     assert [tuple(r) for r in repeated_lines(df).distinct().collect()] == [(3, 1, 0, None, 1)]
