@@ -4,6 +4,11 @@ MinHash signatures cut into bands bring similar paragraphs together; the bands
 are tuned so that a pair at the least similarity is almost never missed.
 Paragraphs that collide, directly or through others, are then compared by the
 exact Jaccard similarity of their word shingles.
+
+Passages that run over line breaks, or fill a part of a line only, are found word
+for word. Of all short word sequences a few are chosen by their hashes, so that
+equal passages have an equal choice; around those that recur, every window of
+the least length is compared, and adjacent windows are merged.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.components import connected_components
@@ -146,3 +151,97 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
         F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"),
         (~place.eqNullSafe(F.col("kept"))).alias("removed"),
     )
+
+
+def _sequence_hashes(words: np.ndarray, length: int, factor: int) -> np.ndarray:
+    """A hash of the ``length`` words from each position on."""
+    found = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for i in range(length if len(found) else 0):
+        found = found * np.uint64(factor) + words[i : i + len(found)]
+    return found ^ found >> np.uint64(32)
+
+
+def _word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's lower-case words, and the number of words before each line and at the end."""
+    lines = [line.split() for line in text.lower().encode().split(b"\n")]
+    before = np.cumsum([0, *map(len, lines)])
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for line in lines for w in line), np.uint64, before[-1]), before
+
+
+def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Every run of at least so many words that occurs more than once, whatever lines it runs over.
+
+    Returns doc_id, paragraph and first_word (the line and the word in it where
+    the run begins, from 1), last_paragraph, n_words, the same place of the
+    earliest occurrence, which stays, as kept_doc_id, kept_paragraph and
+    kept_first_word, and removed (false for that one). Case and white space do not count. A run
+    whose parts have different earliest occurrences gives a row for each part.
+    Rows without doc_id come first; equal rows count once.
+    """
+    length = min_words // 2
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
+    kind = dict(rows.dtypes)["doc_id"]
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                hashes = _sequence_hashes(_word_hashes(text.as_py())[0], length, 0x9E3779B97F4A7C15)
+                span = min_words - length + 1
+                if len(hashes) >= span:
+                    least = np.lib.stride_tricks.sliding_window_view(hashes, span).argmin(axis=1)
+                    at = np.unique(least + np.arange(len(least)))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row)), pa.array(at.astype(np.int32)), pa.array(hashes[at].view(np.int64))], names=["row", "at", "seed"])
+
+    seeds = stage(rows.select("row", "text").mapInArrow(chosen, "row long, at int, seed long"), "passage-seeds")
+    place = F.struct("row", "at")
+    shared = seeds.groupBy("seed").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("seed")
+    spots = stage(seeds.join(shared, "seed").groupBy("row").agg(F.collect_set("at").alias("spots")), "passage-spots")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column(2)):
+                words, before = _word_hashes(text.as_py())
+                near = np.zeros(len(words) - min_words + 1, bool)
+                for spot in batch.column(3)[i].as_py():
+                    near[max(spot + length - min_words, 0) : spot + 1] = True
+                at = np.flatnonzero(near)
+                line = np.searchsorted(before, at, "right")
+                last = np.searchsorted(before, at + min_words - 1, "right")
+                keys = [_sequence_hashes(words, min_words, f)[at].view(np.int64) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+                ids = [batch.column(k).take(pa.array(np.full(len(at), i))) for k in (0, 1)]
+                numbers = [pa.array(x.astype(np.int32)) for x in (at, line, at - before[line - 1] + 1, last)]
+                yield pa.RecordBatch.from_arrays([*ids, *numbers, *map(pa.array, keys)], names=["doc_id", "row", "at", "paragraph", "first_word", "last_paragraph", "h", "g"])
+
+    found = rows.join(bounded_broadcast(spots), "row").select("doc_id", "row", "text", "spots")
+    found = stage(found.mapInArrow(windows, f"doc_id {kind}, row long, at int, paragraph int, first_word int, last_paragraph int, h long, g long"), "passage-windows")
+    place = F.struct("doc_id", "row", "at", "paragraph", "first_word")
+    kept = found.groupBy("h", "g").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept != other").drop("other")
+    hits = found.join(kept, ["h", "g"]).withColumn("shift", F.col("at") - F.col("kept.at")).withColumn("kept_row", F.col("kept.row"))
+    family = ["row", "kept_row", "shift"]
+    in_order = Window.partitionBy(*family).orderBy("at")
+    begins = F.coalesce(F.col("at") - F.lag("at").over(in_order) > 1, F.lit(True)).cast("int")
+    runs = hits.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    start = F.min(F.struct("at", "doc_id", "paragraph", "first_word", "kept"))
+    runs = runs.groupBy(*family, "run").agg(start.alias("s"), F.max("at").alias("end"), F.max("last_paragraph").alias("last_paragraph"))
+    return runs.select(
+        "s.doc_id", "s.paragraph", "s.first_word", "last_paragraph", (F.col("end") - F.col("s.at") + min_words).alias("n_words"),
+        F.col("s.kept.doc_id").alias("kept_doc_id"), F.col("s.kept.paragraph").alias("kept_paragraph"), F.col("s.kept.first_word").alias("kept_first_word"),
+        ((F.col("row") != F.col("kept_row")) | (F.col("shift") != 0)).alias("removed"),
+    )
+
+
+def all_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Repeated paragraphs, and repeated runs of words but for those of which a paragraph's row tells already.
+
+    These are runs within one removed paragraph, and runs that stay within one that stays.
+
+    A row stands for the ``n_words`` words from ``first_word`` of line
+    ``paragraph`` on, over line breaks if need be.
+    """
+    paragraphs = stage(repeated_passages(docs, min_words), "repeated-paragraphs")
+    whole = paragraphs.withColumn("first_word", F.lit(1)).withColumn("kept_first_word", F.lit(1))
+    runs, known = repeated_runs(docs, min_words), paragraphs.select(F.col("doc_id").alias("_id"), F.col("paragraph").alias("_line"), F.col("removed").alias("_gone")).distinct()
+    inside = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("paragraph") == F.col("_line")) & (F.col("last_paragraph") == F.col("_line"))
+    told = inside & (F.col("_gone") | ~F.col("removed"))
+    return whole.unionByName(runs.join(known, told, "left_anti").drop("last_paragraph"))

@@ -53,3 +53,19 @@ def test_rows_without_id(spark):
     text = " ".join(f"word{i}" for i in range(60))
     df = spark.createDataFrame([(None, text), (4, text)], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0, r["removed"]) for r in ps.repeated_passages(df).collect()) == [(0, False), (4, True)]
+
+
+def test_passages_over_line_breaks_and_within_lines(spark):
+    rng = random.Random(3)
+    new = lambda n: [f"u{rng.randrange(10**9)}" for _ in range(n)]
+    run, short = new(69), new(49)
+    docs = {
+        1: " ".join(new(30)) + "\n" + " ".join(run[:23]) + "\n" + " ".join(run[23:]) + "\n" + " ".join(short),
+        2: " ".join(new(7) + run + new(200)),
+        3: " ".join(new(5)) + "\n\n" + " ".join(short) + "\n" + " ".join(new(90)),
+        4: None,
+    }
+    out = ps.all_repeated_passages(spark.createDataFrame([*docs.items(), (2, docs[2])], "doc_id long, text string")).collect()
+    names = ("doc_id", "paragraph", "first_word", "n_words", "kept_doc_id", "kept_paragraph", "kept_first_word", "removed")
+    runs = {tuple(r[n] for n in names) for r in out if r["kept_doc_id"] == 1}
+    assert runs == {(1, 2, 1, 69, 1, 2, 1, False), (2, 1, 8, 69, 1, 2, 1, True)}
