@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.llm.ranks import running_total
+from balancete.operators.ranks import running_total
 from balancete.session import stage
 
 SPANS = 1_024

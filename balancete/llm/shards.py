@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.llm.ranks import running_total
+from balancete.operators.ranks import running_total
 from balancete.session import stage
 
 # Spans that a source, and the whole corpus, are cut into to number their rows.
