@@ -12,6 +12,7 @@ from balancete.llm.embeddings import embedding_duplicates
 from balancete.llm.html_text import extract_main_text
 from balancete.llm.lines import repeated_lines
 from balancete.llm.mixing import mix_to_weights
+from balancete.llm.nearest import nearest_vectors
 from balancete.llm.passages import all_repeated_passages
 from balancete.llm.shards import interleaved_shards
 from balancete.llm.simhash import simhash_components
@@ -98,3 +99,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that repeat an earlier line, up to one character."""
     return repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 20 == 0), count=20)
