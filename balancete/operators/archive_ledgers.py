@@ -1,117 +1,64 @@
-"""Ledger files inside downloaded archives: header roles and consolidation.
-
-Each member's header decides which columns hold the description, the
-operator id and the closing balance; headers differ between files (quoted
-names, renamed or reordered roles, extra columns). Lines are split on ';'
-with '"' quoting on the JVM side.
-"""
+"""Ledger files inside downloaded archives: consolidation and conflicting deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import nonpositive_flag, parse_amount
 from balancete.functions.keywords import is_expense_description
-from balancete.functions.paths import quarter_from_member
-from balancete.functions.text import strip_ws
+from balancete.functions.paths import quarter_from_member, year_from_path
 
-# ';' outside double quotes: followed by an even number of quotes up to the end.
-_QUOTED_SPLIT = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-# Header roles: (column suffix, substrings that mark the role once upper-cased).
-ROLES = [
-    ("descricao", ("DESCRICAO",)),
-    ("reg_ans", ("REG_ANS", "REG ANS")),
-    ("valor", ("VL_SALDO_FINAL", "SALDO FINAL")),
-]
+def expense_records(records: DataFrame) -> DataFrame:
+    """Records of expense lines, and the rows that tell of a problem."""
+    return records.filter(F.col("problem").isNotNull() | is_expense_description("descricao"))
 
 
-def split_fields(line: Column) -> Column:
-    """Split a ';'-separated line with '"' quoting into unquoted fields; empty is NULL.
+def consolidate_records(records: DataFrame, decimal_sep: str = ".") -> DataFrame:
+    """Expense lines of every usable ledger file, in the consolidated form.
 
-    The quote-aware split only runs on lines that contain a quote.
+    ``records`` are those that ``sources.archives.ledger_records`` reads. Ano is
+    the last four-digit component of the archive path; Trimestre comes from the
+    member name.
     """
-    raw = F.when(line.contains('"'), F.split(line, _QUOTED_SPLIT, -1)).otherwise(F.split(line, ";", -1))
-
-    def unquote(f: Column) -> Column:
-        inner = F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))
-        value = F.when(f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2), inner).otherwise(f)
-        return F.when(value != "", value)
-
-    return F.transform(raw, unquote)
-
-
-def readable_member(member: Column) -> Column:
-    name = F.lower(member)
-    return name.endswith(".csv") | name.endswith(".txt")
-
-
-def _last_match(names: Column, needles: tuple[str, ...]) -> Column:
-    """1-based index of the last header name that contains a needle, else 0."""
-    def matches(n: Column) -> Column:
-        up = F.upper(strip_ws(n))
-        cond = F.lit(False)
-        for needle in needles:
-            cond = cond | F.coalesce(up.contains(needle), F.lit(False))
-        return cond
-
-    pos_from_end = F.array_position(F.reverse(F.transform(names, matches)), True)
-    return F.when(pos_from_end > 0, F.size(names) - pos_from_end + 1).otherwise(F.lit(0)).cast("int")
-
-
-def with_roles(lines: DataFrame) -> DataFrame:
-    """Add the 1-based role indexes (0 when missing) and header names of each line's member."""
-    names = split_fields(F.col("header"))
-    out = lines.withColumn("_names", names)
-    for role, needles in ROLES:
-        out = out.withColumn(f"_i_{role}", _last_match(F.col("_names"), needles))
-    return out
-
-
-def resolve_file_headers(archive_lines: DataFrame) -> DataFrame:
-    """Per member occurrence of a readable archive: the header column playing each role."""
-    headers = with_roles(
-        archive_lines.filter((F.col("line_no") == 1) & F.col("error").isNull() & readable_member(F.col("member")))
-    )
-    cols = [
-        F.when(F.col(f"_i_{role}") > 0, F.try_element_at("_names", F.greatest(F.col(f"_i_{role}"), F.lit(1))))
-        .alias(f"col_{role}")
-        for role, _ in ROLES
-    ]
-    usable = F.lit(True)
-    for role, _ in ROLES:
-        usable = usable & (F.col(f"_i_{role}") > 0)
-    return headers.select("path", "member", *cols, usable.alias("usable"))
-
-
-def consolidate_archive_ledgers(archive_lines: DataFrame, decimal_sep: str = ".") -> DataFrame:
-    """Expense lines of every usable ledger member, in the consolidated form.
-
-    Ano is the last four-digit component of the archive path; Trimestre comes
-    from the member name. Lines of members lacking a role are skipped.
-    """
-    data = with_roles(
-        archive_lines.filter((F.col("line_no") > 1) & F.col("error").isNull() & readable_member(F.col("member")))
-    ).filter((F.col("_i_descricao") > 0) & (F.col("_i_reg_ans") > 0) & (F.col("_i_valor") > 0))
-    fields = split_fields(F.col("line"))
-    picked = data.select(
-        "path",
-        "member",
-        F.try_element_at(fields, F.greatest(F.col("_i_descricao"), F.lit(1))).alias("_descricao"),
-        F.try_element_at(fields, F.greatest(F.col("_i_reg_ans"), F.lit(1))).alias("REG_ANS"),
-        F.try_element_at(fields, F.greatest(F.col("_i_valor"), F.lit(1))).alias("_valor"),
-    )
-    year = F.try_element_at(F.filter(F.split("path", "/"), lambda x: x.rlike("^[0-9]{4}$")), F.lit(-1)).cast("int")
     return (
-        picked.filter(is_expense_description("_descricao"))
+        expense_records(records).filter(F.col("problem").isNull())
         .select(
             "path",
             "member",
-            "REG_ANS",
-            parse_amount("_valor", decimal_sep).alias("ValorDespesas"),
-            year.alias("Ano"),
+            F.col("reg_ans").alias("REG_ANS"),
+            parse_amount("valor", decimal_sep).alias("ValorDespesas"),
+            year_from_path("path").alias("Ano"),
             quarter_from_member("member").alias("Trimestre"),
         )
         .withColumn("flag_valor_zero_ou_negativo", nonpositive_flag("ValorDespesas"))
     )
+
+
+def skipped_sources(records: DataFrame) -> DataFrame:
+    """(path, member, problem, copies) of unreadable archives (member NULL) and of ledger files left out."""
+    return records.filter(F.col("problem").isNotNull()).groupBy("path", "member", "problem").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def archive_member_duplicates(digests: DataFrame) -> DataFrame:
+    """Ledger files that two or more archives deliver with different contents, one row for each content.
+
+    Files are the same when year and member name are. ``digests`` are those that
+    ``sources.archives.member_digests`` computes; repeated archive rows change
+    nothing.
+    """
+    contents = digests.withColumn("Ano", year_from_path("path")).groupBy("Ano", "member", "sha256", "path").agg(
+        F.max("bytes").alias("bytes"), F.min("modificationTime").alias("first_modified"), F.max("modificationTime").alias("last_modified")
+    )
+    per_content = contents.groupBy("Ano", "member", "sha256").agg(
+        F.max("bytes").alias("bytes"), F.count(F.lit(1)).alias("archives"), F.min("path").alias("first_path"),
+        F.min("first_modified").alias("first_modified"), F.max("last_modified").alias("last_modified"), F.max("path").alias("_last_path"),
+    )
+    conflicts = per_content.groupBy(F.col("Ano").alias("_ano"), F.col("member").alias("_member")).agg(
+        F.count(F.lit(1)).alias("_contents"), F.min("first_path").alias("_first"), F.max("_last_path").alias("_last")
+    ).filter("_contents > 1 and _first != _last")
+    same = F.col("Ano").eqNullSafe(F.col("_ano")) & (F.col("member") == F.col("_member"))
+    return per_content.join(conflicts, same, "left_semi").select(
+        "Ano", "member", "sha256", "bytes", "archives", "first_path", "first_modified", "last_modified"
+    )

@@ -261,17 +261,40 @@ def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from balancete.operators import archive_ledgers
     from balancete.sources import archives
 
-    return archive_ledgers.resolve_file_headers(archives.archive_lines(tables.ledger_archives(spark, data_dir)))
+    return archives.resolve_file_headers(tables.ledger_archives(spark, data_dir))
 
 
 def consolidate_archive_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate all archives once; write the rows as compressed CSV and list what was skipped."""
+    from balancete.operators import archive_ledgers
+    from balancete.session import new_work_dir, stage
+    from balancete.sources import archives, sinks
+
+    work_dir = new_work_dir(spark, "archive-ledgers")
+    records = stage(archive_ledgers.expense_records(archives.ledger_records(tables.ledger_archives(spark, data_dir))), "archive-records")
+    sinks.report_skipped(archive_ledgers.skipped_sources(records), "archives and ledger files", f"{work_dir}/skipped")
+    consolidated = archive_ledgers.consolidate_records(records)
+    sinks.write_csv(consolidated, f"{work_dir}/consolidated", compression="gzip")
+    return consolidated
+
+
+def archive_member_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.operators import archive_ledgers
     from balancete.sources import archives
 
-    return archive_ledgers.consolidate_archive_ledgers(archives.archive_lines(tables.ledger_archives(spark, data_dir)))
+    return archive_ledgers.archive_member_duplicates(archives.member_digests(tables.ledger_archives(spark, data_dir)))
+
+
+def refresh_from_latest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import loads
+    from balancete.session import new_work_dir
+
+    return loads.refresh_from_latest_archives(
+        tables.listing_pages(spark, data_dir), tables.archive_manifest(spark, data_dir), tables.ledger_archives(spark, data_dir),
+        tables.operator_registry(spark, data_dir), new_work_dir(spark, "latest-archives"),
+    )
 
 
 def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,7 +513,7 @@ def stream_archive_consolidation(spark: SparkSession, data_dir: str) -> DataFram
 
     sink, ckpt = _stream_folders(spark, "archive-consolidation")
     sj.run_to_end(sj.start_archive_consolidation(_stream_of(spark, data_dir, "ledger_archives"), sink, ckpt))
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop("batch")
 
 
 def stream_late_line_alerts(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:

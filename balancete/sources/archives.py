@@ -1,64 +1,34 @@
 """Downloaded ZIP archives of ledger files, read from a binary-file table.
 
-Spark has no ZIP codec, so a small Python step inside ``mapInPandas`` opens
-each archive and streams its members' text lines in bounded batches. The
-archives are spread over tasks first; parsing the lines into fields, header
-resolution and filtering all happen in Spark afterwards.
+Spark has no ZIP codec, so a small Python step opens each archive and reads its
+members line by line; what a member holds is never in memory at once. The
+archives are spread over tasks first. Filtering and parsing of values happen in
+Spark afterwards.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-BOM = "﻿"
-BATCH_LINES = 50_000
-
-LINES_SCHEMA = T.StructType([
-    T.StructField("archive_row", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("header", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
-
-STATUS_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("members", T.IntegerType()),
-    T.StructField("error", T.StringType()),
-])
 
+from balancete.functions.headers import ROLES, role_columns, split_fields
+
+BOM = "\ufeff"
+BATCH_ROWS = 50_000
 
 # Ship this module's executor code by value, so workers need not have the
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def split_lines(data: bytes) -> list[str]:
-    """UTF-8 text lines without terminators; a final terminator adds no line."""
-    text = data.decode("utf-8", errors="replace")
-    if text.startswith(BOM):
-        text = text[1:]
-    if text == "":
-        return []
-    lines = text.split("\n")
-    if lines[-1] == "":
-        lines.pop()
-    return [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-
-
 def open_archive(content: bytes) -> tuple[zipfile.ZipFile | None, str | None]:
     """Open and fully verify an archive; return (archive, None) or (None, error)."""
     try:
@@ -71,53 +41,74 @@ def open_archive(content: bytes) -> tuple[zipfile.ZipFile | None, str | None]:
         return None, f"{type(err).__name__}: {err}"
 
 
-def _expand_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = {c: [] for c in LINES_SCHEMA.names}
-
-    def flush():
-        out = pd.DataFrame(cols)
-        for c in cols:
-            cols[c] = []
-        return out
-
-    for batch in batches:
-        for row_id, path, content in zip(batch["archive_row"], batch["path"], batch["content"]):
-            zf, err = open_archive(bytes(content))
-            if zf is None:
-                for c, v in zip(LINES_SCHEMA.names, (row_id, path, None, None, None, None, err)):
-                    cols[c].append(v)
-                continue
-            with zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    lines = split_lines(zf.read(info))
-                    header = lines[0] if lines else None
-                    for i, line in enumerate(lines, start=1):
-                        cols["archive_row"].append(row_id)
-                        cols["path"].append(path)
-                        cols["member"].append(info.filename)
-                        cols["line_no"].append(i)
-                        cols["line"].append(line)
-                        cols["header"].append(header)
-                        cols["error"].append(None)
-                        if len(cols["line"]) >= BATCH_LINES:
-                            yield flush()
-    if cols["path"]:
-        yield flush()
-
-
-def _archive_status(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for path, mtime, length, content in zip(batch["path"], batch["modificationTime"], batch["length"], batch["content"]):
-            zf, err = open_archive(bytes(content))
-            members = None
-            if zf is not None:
-                with zf:
-                    members = sum(1 for info in zf.infolist() if not info.is_dir())
-            rows.append((path, mtime, length, members, err))
-        yield pd.DataFrame(rows, columns=STATUS_SCHEMA.names)
+def members(zf: zipfile.ZipFile) -> Iterator[zipfile.ZipInfo]:
+    return (info for info in zf.infolist() if not info.is_dir())
+
+
+def ledger_members(zf: zipfile.ZipFile) -> Iterator[zipfile.ZipInfo]:
+    """Members that are ledger files by their name."""
+    return (info for info in members(zf) if info.filename.lower().endswith((".csv", ".txt")))
+
+
+def member_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
+    """UTF-8 text lines of a member without terminators or byte-order mark; a final terminator adds no line."""
+    with zf.open(info) as raw:
+        for i, line in enumerate(io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")):
+            line = line.removeprefix(BOM) if i == 0 else line
+            if line:
+                yield line.removesuffix("\n").removesuffix("\r")
+
+
+def _lines(path: str, modified, content: bytes) -> Iterator[tuple]:
+    zf, error = open_archive(content)
+    if zf is None:
+        yield path, None, None, None, error
+        return
+    for info in members(zf):
+        for i, line in enumerate(member_lines(zf, info), start=1):
+            yield path, info.filename, i, line, None
+
+
+def _headers(path: str, modified, content: bytes) -> Iterator[tuple]:
+    zf, _ = open_archive(content)
+    for info in ledger_members(zf) if zf else ():
+        names = split_fields(next(member_lines(zf, info), ""))
+        columns = role_columns(names).values()
+        yield path, info.filename, *(None if i is None else names[i] for i in columns), None not in columns
+
+
+def _records(path: str, modified, content: bytes) -> Iterator[tuple]:
+    zf, error = open_archive(content)
+    if zf is None:
+        yield path, None, *[None] * len(ROLES), error
+        return
+    for info in ledger_members(zf):
+        lines = member_lines(zf, info)
+        columns = role_columns(split_fields(next(lines, "")))
+        missing = [role for role, i in columns.items() if i is None]
+        if missing:
+            yield path, info.filename, *[None] * len(ROLES), f"no column for {', '.join(missing)}"
+            continue
+        for line in lines:
+            fields = split_fields(line)
+            yield path, info.filename, *(fields[i] or None if i < len(fields) else None for i in columns.values()), None
+
+
+def _status(path: str, modified, content: bytes) -> Iterator[tuple]:
+    zf, error = open_archive(content)
+    yield path, modified, len(content), None if zf is None else sum(1 for _ in members(zf)), error
+
+
+def _readable(path: str, modified, content: bytes) -> Iterator[tuple]:
+    if open_archive(content)[0]:
+        yield path, modified, len(content), content
+
+
+def _digests(path: str, modified, content: bytes) -> Iterator[tuple]:
+    zf, _ = open_archive(content)
+    for info in ledger_members(zf) if zf else ():
+        with zf.open(info) as raw:
+            yield path, modified, info.filename, hashlib.file_digest(raw, "sha256").hexdigest(), info.file_size
 
 
 def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
@@ -126,28 +117,68 @@ def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
     return df.repartition(n)
 
 
-def archive_lines(archives: DataFrame, partitions: int | None = None, number_rows: bool = True) -> DataFrame:
-    """Every text line of every member of every archive row, numbered from 1.
+def _from_archives(archives: DataFrame, read: Callable[..., Iterator[tuple]], schema: str, partitions: int | None) -> DataFrame:
+    """What ``read`` yields for every archive row, a repeated one again, in batches of bounded size."""
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
+        for batch in batches:
+            for archive in batch.itertuples(index=False):
+                for row in read(archive.path, archive.modificationTime, bytes(archive.content)):
+                    rows.append(row)
+                    if len(rows) >= BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=names, dtype=object)
+                        rows = []
+        yield pd.DataFrame(rows, columns=names, dtype=object)
+
+    return _spread(archives.select("path", "modificationTime", "content"), partitions).mapInPandas(expand, schema)
 
-    Each line carries its member's first line as ``header``. An unreadable
-    archive gives one row with NULL member, line_no and line and an error
-    message; other archives are unaffected. A repeated archive row is expanded
-    again under its own ``archive_row`` number (left NULL with
-    ``number_rows=False``, as streams require).
+
+def expand_ledger_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every text line of every member of every archive row: (path, member, line_no, line, error).
+
+    An unreadable archive gives one row with NULL member, line_no and line and an
+    error message; other archives are unaffected.
     """
-    row = F.monotonically_increasing_id() if number_rows else F.lit(None).cast("long")
-    numbered = archives.select(row.alias("archive_row"), "path", "content")
-    return _spread(numbered, partitions).mapInPandas(_expand_lines, LINES_SCHEMA)
+    return _from_archives(archives, _lines, "path string, member string, line_no int, line string, error string", partitions)
+
+
+def resolve_file_headers(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per ledger file of a readable archive, the header column that plays each role (NULL if none).
+
+    Only the first line of each file is read. An empty file has no columns.
+    """
+    schema = "path string, member string, col_descricao string, col_reg_ans string, col_valor string, usable boolean"
+    return _from_archives(archives, _headers, schema, partitions)
+
+
+def ledger_records(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The three fields that matter of every data line of every ledger file: descricao, reg_ans, valor.
+
+    Columns are found once per file; empty fields are NULL. An unreadable archive
+    and a file without a needed column give one row each that says so in
+    ``problem``, which is NULL otherwise.
+    """
+    schema = "path string, member string, descricao string, reg_ans string, valor string, problem string"
+    return _from_archives(archives, _records, schema, partitions)
 
 
 def archive_status(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per archive row: path, time, length, member count and error (NULL when readable)."""
-    return _spread(archives, partitions).mapInPandas(_archive_status, STATUS_SCHEMA)
+    schema = "path string, modificationTime timestamp, length bigint, members int, error string"
+    return _from_archives(archives, _status, schema, partitions)
+
+
+def readable_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The archive rows that can be opened and read whole."""
+    return _from_archives(archives, _readable, "path string, modificationTime timestamp, length bigint, content binary", partitions)
 
 
-def expand_ledger_archives(archives: DataFrame) -> DataFrame:
-    """Archive rows to (path, member, line_no, line, error)."""
-    return archive_lines(archives).select("path", "member", "line_no", "line", "error")
+def member_digests(archives: DataFrame, partitions: int | None = None) -> DataFrame:
+    """SHA-256 and length of every ledger file of every readable archive row."""
+    schema = "path string, modificationTime timestamp, member string, sha256 string, bytes bigint"
+    return _from_archives(archives, _digests, schema, partitions)
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,14 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: st
     writer.csv(path)
 
 
+def report_skipped(skipped: DataFrame, what: str, path: str) -> None:
+    """Write what a run left out, with the reasons, and log how much it was."""
+    write_csv(skipped, path)
+    count = skipped.count()
+    if count:
+        logging.getLogger(__name__).warning("skipped %d %s, listed in %s", count, what, path)
+
+
 def write_version(
     df: DataFrame,
     database: str,

@@ -8,6 +8,8 @@ scheduled run or a restart after a stop processes the backlog. The
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from balancete.operators import ledger
 from balancete.operators.requests import request_kind
 from balancete.operators.versions import LINE_COLUMNS, late_arriving_lines
-from balancete.operators.archive_ledgers import consolidate_archive_ledgers
+from balancete.operators.archive_ledgers import consolidate_records, expense_records, skipped_sources
 from balancete.sources import archives as archive_source
+from balancete.session import stage
+from balancete.sources.sinks import report_skipped
 from balancete.sources.tables import API_REQUESTS, LEDGER_ARCHIVES, LEDGER_LINES
 
 INGEST_KEYS = ("source_file", "line_no", "loaded_at")
@@ -44,6 +48,11 @@ def _append(df: DataFrame, sink: str, checkpoint: str, name: str | None = None)
     return w.outputMode("append").trigger(availableNow=True).start()
 
 
+def _each_batch(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    stream = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return stream.foreachBatch(write).trigger(availableNow=True).start()
+
+
 def _upsert_batches(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Write every micro-batch's changed aggregate rows to ``sink/batch=<id>``.
 
@@ -53,13 +62,7 @@ def _upsert_batches(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    return (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _each_batch(df, write, checkpoint)
 
 
 def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
@@ -84,7 +87,7 @@ def start_ledger_ingest(lines: DataFrame, sink: str, checkpoint: str) -> Streami
 
 def row_digest() -> F.Column:
     """SHA-256 of a whole ledger row; NULL differs from empty text, and each value is led by its length."""
-    texts = [F.col(c).cast("string") for c in LINE_COLUMNS]
+    texts = [(F.unix_micros(c) if c == "loaded_at" else F.col(c)).cast("string") for c in LINE_COLUMNS]
     parts = [F.coalesce(F.concat(F.char_length(t).cast("string"), F.lit(":"), t), F.lit("n")) for t in texts]
     return F.sha2(F.concat_ws("\u0001", *parts), 256)
 
@@ -147,9 +150,17 @@ def start_request_counts(requests: DataFrame, sink: str, checkpoint: str) -> Str
 # Archive consolidation as archives land ---------------------------------
 
 def start_archive_consolidation(archives: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Consolidate each newly landed archive; unreadable ones contribute no rows."""
-    lines = archive_source.archive_lines(archives, number_rows=False)
-    return _append(consolidate_archive_ledgers(lines), sink, checkpoint)
+    """Consolidate each newly landed archive; unreadable ones contribute no rows.
+
+    Each batch's unreadable archives and skipped ledger files are logged and
+    written to ``skipped`` beside the sink.
+    """
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        records = stage(expense_records(archive_source.ledger_records(batch)), "archive-records")
+        report_skipped(skipped_sources(records), "archives and ledger files", f"{sink}-skipped/batch={batch_id}")
+        consolidate_records(records).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    return _each_batch(archives, fold, checkpoint)
 
 
 # Late line alerts ---------------------------------------------------------

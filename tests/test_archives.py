@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import hashlib
 import io
 import zipfile
 from decimal import Decimal
@@ -9,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from balancete.operators import archive_ledgers
+from balancete.plans.loads import newest_copies
 from balancete.sources import archives
 from balancete.sources.tables import LEDGER_ARCHIVES, ledger_archives
 
@@ -31,6 +33,8 @@ ODD = make_zip({
     "3T2025.CSV": "\"REG_ANS\";\"DESCRICAO\";\"DESCRICAO_EXTRA\";\"VL_SALDO_FINAL\"\n100;x;Eventos;1\n",
     "4T2025.csv": "REG_ANS;DESCRIÇÃO;VL_SALDO_FINAL\n100;Despesas;1\n",
     "1T2024.csv": "DESCRICAO;VL_SALDO_FINAL\nDespesas;1\n",
+    "2T2024.csv": "",
+    "3T2024.csv": "REG_ANS;DESCRICAO;VL_SALDO_FINAL\n100;Despesas 5\" tubo;10.00\n200;\"Eventos;11.00\n300;Eventos;12.00\n400;Eventos\n",
 })
 EMPTY = make_zip({})
 TRUNCATED = GOOD[: len(GOOD) // 2]
@@ -88,24 +92,34 @@ def test_unreadable_archives(archive_df):
 
 
 def test_header_roles(archive_df):
-    lines = archives.archive_lines(archive_df)
     got = {(r.path, r.member): (r.col_descricao, r.col_reg_ans, r.col_valor, r.usable)
-           for r in archive_ledgers.resolve_file_headers(lines).collect()}
+           for r in archives.resolve_file_headers(archive_df).collect()}
     assert got[("b/DownloadsAns/2025/good.zip", "1T2025.csv")] == ("DESCRICAO", "REG_ANS", "VL_SALDO_FINAL", True)
     assert got[("b/DownloadsAns/2025/good.zip", "2T2025.txt")] == ("Descricao_Conta", "Reg Ans", "saldo final", True)
     assert got[("b/DownloadsAns/2025/odd.zip", "3T2025.CSV")] == ("DESCRICAO_EXTRA", "REG_ANS", "VL_SALDO_FINAL", True)
     assert got[("b/DownloadsAns/2025/odd.zip", "4T2025.csv")] == (None, "REG_ANS", "VL_SALDO_FINAL", False)
     assert got[("b/DownloadsAns/2025/odd.zip", "1T2024.csv")] == ("DESCRICAO", None, "VL_SALDO_FINAL", False)
     assert ("b/DownloadsAns/2025/good.zip", "notes.pdf") not in got
-    assert archive_ledgers.resolve_file_headers(lines).count() == 7
+    assert got[("b/DownloadsAns/2025/odd.zip", "2T2024.csv")] == (None, None, None, False)
+    assert archives.resolve_file_headers(archive_df).count() == 9
 
 
 def test_consolidate_archives(archive_df):
-    rows = archive_ledgers.consolidate_archive_ledgers(archives.archive_lines(archive_df)).collect()
-    got = sorted((r.member, r.REG_ANS, r.ValorDespesas, r.Ano, r.Trimestre) for r in rows)
+    rows = archive_ledgers.consolidate_records(archives.ledger_records(archive_df)).collect()
+    got = sorted(((r.member, r.REG_ANS, r.ValorDespesas, r.Ano, r.Trimestre) for r in rows), key=str)
     good = [("1T2025.csv", "100", Decimal("10.00"), 2025, "1T2025"), ("1T2025.csv", "200", Decimal("20.50"), 2025, "1T2025"),
             ("2T2025.txt", "300", None, 2025, None)]
-    assert got == sorted(good * 2 + [("3T2025.CSV", "100", Decimal("1.00"), 2025, None)], key=str)
+    odd = [("3T2025.CSV", "100", Decimal("1.00"), 2025, None), ("3T2024.csv", "100", Decimal("10.00"), 2025, "3T2024"),
+           ("3T2024.csv", "200", None, 2025, "3T2024"),  # its open quote takes in the amount
+           ("3T2024.csv", "300", Decimal("12.00"), 2025, "3T2024"), ("3T2024.csv", "400", None, 2025, "3T2024")]
+    assert got == sorted(good * 2 + odd, key=str)
+
+
+def test_skipped_sources(archive_df):
+    skipped = archive_ledgers.skipped_sources(archives.ledger_records(archive_df)).collect()
+    assert sorted((r.path.split("/")[-1], r.member, r.copies) for r in skipped if r.member) == [
+        ("odd.zip", "1T2024.csv", 1), ("odd.zip", "2T2024.csv", 1), ("odd.zip", "4T2025.csv", 1)]
+    assert sum(r.copies for r in skipped if not r.member) == 2
 
 
 def test_consolidate_matches_csv_module(spark, sf_small):
@@ -143,5 +157,37 @@ def test_consolidate_matches_csv_module(spark, sf_small):
                     continue
                 want.append((path, info.filename, get(r)))
     got = [(r.path, r.member, r.REG_ANS) for r in
-           archive_ledgers.consolidate_archive_ledgers(archives.archive_lines(df)).collect()]
+           archive_ledgers.consolidate_records(archives.ledger_records(df)).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_conflicting_deliveries(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    zips = [
+        ("a/2025/1T2025.zip", day(1), {"1T2025.csv": "x\n", "2T2025.csv": "same\n"}),
+        ("a/2025/1T2025.zip", day(3), {"1T2025.csv": "x\n"}),
+        ("b/2025/1T2025.zip", day(2), {"1T2025.csv": "x\r\n", "2T2025.csv": "same\n", "notes.pdf": "1"}),
+        ("c/2025/1T2025.zip", day(2), {"1T2025.csv": "x\n", "notes.pdf": "2"}),
+        ("c/2024/1T2025.zip", day(2), {"1T2025.csv": "another year\n"}),
+        ("d/2023/1T2025.zip", day(2), {"1T2025.csv": "one path"}), ("d/2023/1T2025.zip", day(4), {"1T2025.csv": "only"}),
+    ]
+    rows = [(path, at, 1, bytearray(make_zip(files))) for path, at, files in zips] + [("e/2025/x.zip", day(1), 1, bytearray(b"garbage"))]
+    found = archive_ledgers.archive_member_duplicates(archives.member_digests(spark.createDataFrame(rows, LEDGER_ARCHIVES)))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[3]) == [
+        (2025, "1T2025.csv", digest("x\n"), 2, 2, "a/2025/1T2025.zip", day(1), day(3)),
+        (2025, "1T2025.csv", digest("x\r\n"), 3, 1, "b/2025/1T2025.zip", day(2), day(2)),
+    ]
+
+
+def test_newest_readable_copies(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    good = {d: bytearray(make_zip({"1T2025.csv": str(d)})) for d in (1, 2, 3)}
+    landed = spark.createDataFrame([
+        ("a/1.zip", day(1), 1, good[1]), ("b/1.zip", day(2), 1, good[2]), ("b/1.zip", day(2), 1, good[2]),
+        ("b/1.zip", day(3), 1, good[3][:60]), ("a/2.zip", day(1), 1, bytearray(b"garbage")), ("a/3.zip", day(9), 1, good[3]),
+    ], LEDGER_ARCHIVES)
+    manifest = spark.createDataFrame([("u1", "a/1.zip"), ("u1", "b/1.zip"), ("u1", "b/1.zip"), ("u2", "a/2.zip"), ("u3", "a/3.zip")], "url string, destino string")
+    latest = spark.createDataFrame([("u1",), ("u2",)], "url string")
+    copies = newest_copies(latest, manifest, landed).collect()
+    assert [(r.url, r.path, r.modificationTime, r.content) for r in copies] == [("u1", "b/1.zip", day(2), good[2])]
