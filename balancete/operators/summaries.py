@@ -13,19 +13,20 @@ from pyspark.sql import Window
 
 from balancete.functions.amounts import ratio
 from balancete.functions.paths import period_key
+from balancete.functions.text import comparable
 from balancete.operators.ledger import valid_for_summary
 
 V = "ValorDespesas_num"
 
-# Collation under which names and states compare like the operators' database:
-# case-, accent- and trailing-space-insensitive.
-DB_COLLATION = "UNICODE_CI_AI_RTRIM"
-
-
 def _numeric(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col(V).isNotNull())
 
 
+def _group_keys(collated: bool) -> list[Column]:
+    key = comparable if collated else F.col
+    return [key("RazaoSocial").alias("_kR"), key("UF").alias("_kU")]
+
+
 def expense_summary(validated: DataFrame) -> DataFrame:
     """Total, mean and sample deviation of valid positive lines per (name, state).
 
@@ -70,40 +71,23 @@ def operator_quarter_totals(validated: DataFrame) -> DataFrame:
     return quarter_totals(validated, require_names=False)
 
 
-def top_growth(validated: DataFrame, k: int = 5, collation: str | None = None) -> DataFrame:
+def top_growth(validated: DataFrame, k: int = 5, collated: bool = False) -> DataFrame:
     """The k groups with the largest growth between their own first and last quarter.
 
     A group's first and last quarter are its least and greatest period key
     ``<Ano>_<Trimestre>``; growth is NULL unless the first total is positive.
-    With ``collation`` (e.g. ``DB_COLLATION``), names and states group under
-    that collation and report their least original spelling.
+    With ``collated``, names and states are equal when they differ only in case,
+    accents or trailing spaces, and each group reports the least spellings.
     """
-    df = _numeric(validated).filter(
-        F.col("RazaoSocial").isNotNull() & F.col("UF").isNotNull()
-        & F.col("Ano").isNotNull() & F.col("Trimestre").isNotNull()
-    )
-    if collation is None:
-        keys = ["RazaoSocial", "UF"]
-        df = df.withColumns({"_kR": F.col("RazaoSocial"), "_kU": F.col("UF")})
-    else:
-        df = df.withColumns({
-            "_kR": F.collate("RazaoSocial", collation),
-            "_kU": F.collate("UF", collation),
-        })
-    per_quarter = (
-        df.groupBy("_kR", "_kU", "Ano", "Trimestre")
-        .agg(
-            F.sum(V).alias("total"),
-            F.min(F.collate("RazaoSocial", "UTF8_BINARY")).alias("_minR"),
-            F.min(F.collate("UF", "UTF8_BINARY")).alias("_minU"),
-        )
-        .withColumn("_period", period_key("Ano", "Trimestre"))
-    )
+    spellings = quarter_totals(validated).withColumn("_period", period_key("Ano", "Trimestre"))
+    per_quarter = spellings.groupBy(*_group_keys(collated), "_period").agg(
+        F.sum("total_tri").alias("total"), F.min("RazaoSocial").alias("_name"), F.min("UF").alias("_state")
+    ) if collated else spellings.select(*_group_keys(False), "_period", F.col("total_tri").alias("total"), F.col("RazaoSocial").alias("_name"), F.col("UF").alias("_state"))
     bounds = per_quarter.groupBy("_kR", "_kU").agg(
         F.min_by("total", "_period").alias("total_primeiro"),
         F.max_by("total", "_period").alias("total_ultimo"),
-        F.min("_minR").alias("RazaoSocial"),
-        F.min("_minU").alias("UF"),
+        F.min("_name").alias("RazaoSocial"),
+        F.min("_state").alias("UF"),
     )
     growth = F.when(
         F.col("total_primeiro") > 0,
@@ -111,10 +95,10 @@ def top_growth(validated: DataFrame, k: int = 5, collation: str | None = None) -
     )
     return (
         bounds.select(
-            F.col("RazaoSocial").cast("string").alias("RazaoSocial"),
-            F.col("UF").cast("string").alias("UF"),
-            "total_primeiro",
-            "total_ultimo",
+            "RazaoSocial",
+            "UF",
+            F.col("total_primeiro").cast("decimal(28,2)").alias("total_primeiro"),
+            F.col("total_ultimo").cast("decimal(28,2)").alias("total_ultimo"),
             growth.alias("crescimento_percentual"),
         )
         .orderBy(F.desc_nulls_last("crescimento_percentual"), "RazaoSocial", "UF")
@@ -140,28 +124,20 @@ def state_totals(validated: DataFrame) -> DataFrame:
     )
 
 
-def state_breakdown(validated: DataFrame, collation: str | None = None) -> DataFrame:
+def state_breakdown(validated: DataFrame, collated: bool = False) -> DataFrame:
     """Total and per-line mean of every (state, name) group.
 
     Ordered by state (NULL first), total descending, then name. With
-    ``collation`` the groups follow that collation and report the least
-    original spelling of each key.
+    ``collated``, texts that differ only in case, accents or trailing spaces
+    are equal, and each group reports the least spelling of each key.
     """
-    df = _numeric(validated)
-    if collation is None:
-        grouped = df.groupBy("UF", "RazaoSocial").agg(
-            F.sum(V).alias("total_operadora_uf"), F.count(F.lit(1)).alias("_n")
-        )
-    else:
-        grouped = (
-            df.groupBy(F.collate("UF", collation).alias("_kU"), F.collate("RazaoSocial", collation).alias("_kR"))
-            .agg(
-                F.min(F.collate("UF", "UTF8_BINARY")).alias("UF"),
-                F.min(F.collate("RazaoSocial", "UTF8_BINARY")).alias("RazaoSocial"),
-                F.sum(V).alias("total_operadora_uf"),
-                F.count(F.lit(1)).alias("_n"),
-            )
-            .withColumns({"UF": F.col("UF").cast("string"), "RazaoSocial": F.col("RazaoSocial").cast("string")})
+    grouped = _numeric(validated).groupBy("UF", "RazaoSocial").agg(
+        F.sum(V).alias("total_operadora_uf"), F.count(F.lit(1)).alias("_n")
+    )
+    if collated:
+        total = F.sum("total_operadora_uf").cast("decimal(28,2)")
+        grouped = grouped.groupBy(*_group_keys(True)).agg(
+            F.min("UF").alias("UF"), F.min("RazaoSocial").alias("RazaoSocial"), total.alias("total_operadora_uf"), F.sum("_n").alias("_n")
         )
     return grouped.select(
         "UF",

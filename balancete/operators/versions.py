@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balancete.functions.amounts import MONEY, parse_amount
+from balancete.functions.keywords import is_expense_description
+from balancete.functions.text import strip_ws
+from balancete.operators.ledger import read_files
 from balancete.sources.tables import LEDGER_LINES
 
 LINE_COLUMNS = [f.name for f in LEDGER_LINES.fields]
@@ -98,3 +102,32 @@ def late_arriving_lines(lines_with_period: DataFrame, days: int = 90) -> DataFra
             F.floor(F.col("_late_by") / MICROS_PER_DAY).cast("int").alias("days_late"),
         )
     )
+
+
+def quarter_restatements(lines: DataFrame) -> DataFrame:
+    """Expense totals per operator and quarter as first delivered and as they are now, where lines changed.
+
+    A line's first and current versions come from one aggregation. A version
+    counts in the group of its own operator id, so a corrected id moves its
+    amount from one group to another. An amount that can't be read counts as 0.
+    """
+    order = version_order()
+    first = F.struct((-F.unix_micros("loaded_at")).alias("_first"), order)
+    version = F.struct(
+        is_expense_description("DESCRICAO").alias("counts"),
+        strip_ws("REG_ANS").alias("id"),
+        F.coalesce(parse_amount("VL_SALDO_FINAL"), F.lit(0).cast(MONEY)).alias("amount"),
+    )
+    ends = read_files(lines).groupBy(*IDENTITY, "Ano", "Trimestre").agg(F.max_by(version, first).alias("a"), F.max_by(version, order).alias("b"))
+    zero = F.lit(0).cast(MONEY)
+    part = lambda id, first, current: F.struct(id.alias("REG_ANS"), first.alias("first"), current.alias("current"))
+    a, b = F.col("a"), F.col("b")
+    parts = F.when(a["counts"] & b["counts"] & a["id"].eqNullSafe(b["id"]), F.array(part(a["id"], a["amount"], b["amount"]))).otherwise(
+        F.concat(F.when(a["counts"], F.array(part(a["id"], a["amount"], zero))).otherwise(F.array()),
+                 F.when(b["counts"], F.array(part(b["id"], zero, b["amount"]))).otherwise(F.array()))
+    )
+    totals = ends.select("Ano", "Trimestre", F.explode(parts).alias("p")).groupBy("p.REG_ANS", "Ano", "Trimestre").agg(
+        F.sum("p.first").alias("total_first"), F.sum("p.current").alias("total_current"), F.count_if(F.col("p.first") != F.col("p.current")).alias("changed_lines")
+    )
+    difference = (F.col("total_current") - F.col("total_first")).cast("decimal(28,2)")
+    return totals.filter("changed_lines > 0").select("REG_ANS", "Ano", "Trimestre", "total_first", "total_current", difference.alias("difference"), "changed_lines")

@@ -46,7 +46,7 @@ def top_growth_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_growth_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_growth(validated(spark, data_dir), collation=summaries.DB_COLLATION)
+    return summaries.top_growth(validated(spark, data_dir), collated=True)
 
 
 def top_expense_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def state_operator_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_breakdown_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.state_breakdown(validated(spark, data_dir), collation=summaries.DB_COLLATION)
+    return summaries.state_breakdown(validated(spark, data_dir), collated=True)
 
 
 def above_average_operators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +230,39 @@ def late_arriving_lines(spark: SparkSession, data_dir: str, days: int = 90) -> D
     return versions.late_arriving_lines(ledger.with_file_period(tables.ledger_lines(spark, data_dir)), days=days)
 
 
+def quarter_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import versions
+
+    return versions.quarter_restatements(tables.ledger_lines(spark, data_dir))
+
+
+def registry_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import registry
+
+    return registry.registry_name_conflicts(tables.operator_registry(spark, data_dir))
+
+
+def repair_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import registry
+
+    return registry.repair_tax_ids(tables.operator_registry(spark, data_dir))
+
+
+def operator_quarter_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import registry
+
+    lines = ledger.consolidate(tables.ledger_lines(spark, data_dir))
+    return registry.operator_quarter_coverage(lines, tables.operator_registry(spark, data_dir))
+
+
+def export_operator_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flat histories of all tax ids as files and return them."""
+    from balancete.operators import histories
+    from balancete.session import stage
+
+    return stage(histories.operator_histories(validated(spark, data_dir)), "operator-histories")
+
+
 def request_load_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.operators import requests
 

@@ -143,5 +143,5 @@ def test_collated_breakdown_law(spark):
         OPERATOR_REGISTRY)
     v = ledger.validated_lines(lines, registry)
     assert summaries.state_breakdown(v).count() == 3
-    rows = summaries.state_breakdown(v, collation=summaries.DB_COLLATION).collect()
+    rows = summaries.state_breakdown(v, collated=True).collect()
     assert [(r.UF, r.RazaoSocial, r.total_operadora_uf) for r in rows] == [("SP", "SAUDE", Decimal("60.00"))]
