@@ -16,7 +16,7 @@ from balancete.session import stage
 
 # 1 marks a word that must be equal, 0 one that is ignored.
 SEEDS = ("1110111", "11010011")
-# Words compared around a hit, and how many of them must be equal.
+# Words that are compared, and how many of them must be equal.
 OVERLAP_WORDS, OVERLAP_SHARE = 20, 0.8
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>\n\t\r"
 MAX_BROADCAST_SEEDS = 1_000_000
@@ -31,13 +31,16 @@ def _words(text: str) -> Column:
 
 def _seed_hashes(words: str, at: str, seeds: tuple[str, ...]) -> list[Column]:
     """Hash of the words that each seed looks at, from position ``at`` on; NULL where it passes the end."""
-    return [
+    hashes = [
         F.when(
             F.col(at) + len(seed) <= F.size(words),
             F.xxhash64(F.lit(k), *(F.get(words, F.col(at) + i) for i, bit in enumerate(seed) if bit == "1")),
         )
         for k, seed in enumerate(seeds)
     ]
+    # a text shorter than every seed only meets its equals
+    short = (F.col(at) == 0) & (F.size(words) < min(map(len, seeds)))
+    return [F.when(short, F.xxhash64(F.lit(-1), words)).otherwise(hashes[0]), *hashes[1:]]
 
 
 def _windows(rows: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
@@ -57,12 +60,14 @@ def contaminated_documents(
 ) -> DataFrame:
     """Documents that repeat a stretch of a benchmark item: doc_id, item_id, the largest share of equal words, first word.
 
-    A stretch is ``overlap_words`` consecutive words around a hit, or the whole
-    item if that is shorter; at least ``overlap_share`` of them must stand at the
-    same places in the document. Words are compared in lower case without
-    punctuation. Items of fewer words than a seed, and NULL or empty texts, match
-    nothing; a row without doc_id can match and is returned without it. Repeated
-    rows give one result. Other columns are not read.
+    A stretch is ``overlap_words`` consecutive words, or the whole item if that is
+    shorter; at least ``overlap_share`` of them must stand in the same order and
+    distance in the document. All stretches that hold a hit are tried. Words are
+    compared in lower case without punctuation. An item of fewer words than a
+    seed, which any text may hold by chance, only matches documents that consist
+    of it. NULL and empty texts match nothing; a row without doc_id can match and
+    is returned without it. Repeated rows give one result. Other columns are not
+    read. ``overlap_words`` may be 34 at most.
 
     A first pass over all texts only looks for documents that a seed hits, and a
     second verifies these. The benchmark side is broadcast if its seeds are few,
@@ -72,9 +77,10 @@ def contaminated_documents(
     places = items.select("item_id", "item_words", F.posexplode("item_words").alias("item_at", "_word")).drop("_word")
     known = places.select("item_id", "item_words", "item_at", F.explode(F.array(*_seed_hashes("item_words", "item_at", seeds))).alias("seed"))
     width = F.least(F.lit(overlap_words), F.size("item_words"))
-    start = F.greatest(F.lit(0), F.least(F.col("item_at") - F.floor((width - 7) / 2).cast("int"), F.size("item_words") - width))
+    reach = 2 * overlap_words - min(map(len, seeds))  # words of all stretches that hold a seed
+    start = F.greatest(F.lit(0), F.col("item_at") + min(map(len, seeds)) - overlap_words)
     known = known.filter("seed is not null").select(
-        "seed", "item_id", "item_at", start.alias("start"), F.slice("item_words", start + 1, width).alias("stretch")
+        "seed", "item_id", "item_at", start.alias("start"), width.alias("width"), F.slice("item_words", start + 1, reach).alias("stretch")
     )
     known = stage(known.dropDuplicates(["seed", "item_id", "stretch", "item_at"]), "benchmark-seeds")
     known = bounded_broadcast(known, MAX_BROADCAST_SEEDS)
@@ -83,11 +89,15 @@ def contaminated_documents(
     hit = stage(_windows(rows, seeds).select("row", "seed").join(bounded_broadcast(known.select("seed").distinct(), MAX_BROADCAST_SEEDS), "seed", "left_semi").select("row").distinct(), "seed-hits")
     hits = _windows(rows.join(bounded_broadcast(hit), "row", "left_semi"), seeds).join(known, "seed")
     begin = F.col("at") - F.col("item_at") + F.col("start")
-    # written out word by word: generated code then compares without copying a document's words for each hit
-    equal = sum(F.coalesce((F.get("stretch", F.lit(i)) == F.get("words", begin + i)).cast("int"), F.lit(0)) for i in range(overlap_words))
-    return (
-        hits.select("doc_id", "item_id", (equal / F.size("stretch")).alias("overlap"), F.greatest(begin, F.lit(0)).alias("first_word"))
-        .filter(F.col("overlap") >= overlap_share)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("overlap").alias("overlap"), F.min("first_word").alias("first_word"))
+    # One bit for each equal word. Written out word by word: generated code then compares without copying a document's words for each hit.
+    bits = (F.when(F.get("stretch", F.lit(i)) == F.get("words", begin + i), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in range(reach))
+    compared = hits.select("doc_id", "item_id", begin.alias("begin"), "width", F.size("stretch").alias("size"), sum(bits, F.lit(0).cast("long")).alias("equal"))
+    window = F.expr("shiftleft(1L, width) - 1")
+    shares = [
+        F.when(F.col("width") + i <= F.greatest("size", "width"), F.struct((F.bit_count(F.shiftright("equal", i).bitwiseAND(window)) / F.col("width")).alias("overlap"), F.lit(-i).alias("place")))
+        for i in range(reach - overlap_words + 1)
+    ]
+    best = compared.withColumn("best", F.greatest(*shares)).filter(F.col("best.overlap") >= overlap_share)
+    return best.groupBy("doc_id", "item_id").agg(
+        F.max("best.overlap").alias("overlap"), F.min(F.greatest(F.col("begin") - F.col("best.place"), F.lit(0))).alias("first_word")
     )

@@ -53,7 +53,7 @@ def plant(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     last = leaves.groupBy("tree").agg(F.max("rank").alias("_last"))
     height = F.when(F.col("_last") == 0, 0).otherwise(F.length(F.bin("_last")))
-    nodes = leaves.join(last.select("tree", height.alias("height")), "tree").select("tree", "height", "rank", "digest")
+    nodes = leaves.join(bounded_broadcast(last.select("tree", height.alias("height"))), "tree").select("tree", "height", "rank", "digest")
     highest = last.agg(F.max("_last")).first()[0] or 0
     roots = nodes.filter("height = 0").select("tree", "height", F.col("digest").alias("root"))
     records = None

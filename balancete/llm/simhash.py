@@ -55,15 +55,21 @@ def simhash(text: str, shingle_words: int = 3, seed: int = 42) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits) for every row; a NULL text counts as empty."""
+def _hashed(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The fingerprint (bits) of each text beside the first column of ``docs``; a NULL text counts as empty."""
+    name, kind = docs.dtypes[0]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [simhash(t.as_py() or "", shingle_words) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], names=[name, "bits"])
+
+    return docs.select(name, F.col("text").cast("string")).mapInArrow(hashed, f"{name} {kind}, bits long")
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(hashed, "doc_id long, bits long")
+
+def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """(doc_id, bits) for every row; a NULL text counts as empty."""
+    return _hashed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words)
 
 
 def _bit_counts(prints: DataFrame) -> tuple[np.ndarray, int]:
@@ -224,6 +230,13 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
+def fingerprint_groups(prints: DataFrame, max_distance: int = 3) -> DataFrame:
+    """(bits, group) for every distinct fingerprint: those connected by fingerprints within the distance share a group."""
+    distinct = stage(prints.select(F.col("bits").alias("id"), "bits").distinct(), "distinct-fingerprints")
+    components = connected_components(near_links(distinct, max_distance))
+    return distinct.join(components, "id", "left").select("bits", F.coalesce("component", "id").alias("group"))
+
+
 def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """(doc_id, bits, component_id) for every row: documents connected by fingerprints within the distance.
 
@@ -234,25 +247,31 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
     not read.
     """
     prints = stage(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stage(prints.filter(F.col("doc_id").isNotNull()).groupBy("bits").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    components = connected_components(near_links(distinct, max_distance))
-    groups = distinct.join(components, "id", "left").select("bits", F.coalesce("component", "id").alias("component_id"))
-    joined = prints.join(groups, "bits", "left")
+    known = prints.filter(F.col("doc_id").isNotNull()).groupBy("bits").agg(F.min("doc_id").alias("least"))
+    groups = stage(fingerprint_groups(known, max_distance).join(known, "bits"), "fingerprint-groups")
+    least = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    joined = prints.join(groups.join(least, "group").select("bits", "component_id"), "bits", "left")
     return joined.select("doc_id", "bits", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    All columns stay. Rows without a doc_id stay. Of rows with the same doc_id one stays.
+    Documents are told apart by doc_id and text, so that different texts under
+    one doc_id each stand for themselves; of equal rows one stays. All columns
+    stay, and so do rows without a doc_id.
     """
-    groups = stage(simhash_components(docs, shingle_words, max_distance).select("doc_id", "component_id"), "simhash-groups")
-    removed = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(bounded_broadcast(removed), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    text_hash = lambda df: F.xxhash64(df["text"].cast("string"))
+    keyed = docs.filter(F.col("doc_id").isNotNull()).select(F.struct(F.col("doc_id").cast("long").alias("id"), text_hash(docs).alias("hash")).alias("doc"), "text")
+    prints = stage(_hashed(keyed, shingle_words), "fingerprints")
+    groups = stage(prints.join(fingerprint_groups(prints, max_distance), "bits").select("doc", "group"), "simhash-groups")
+    stays = groups.groupBy("group").agg(F.min("doc").alias("first"))
+    removed = groups.join(stays, "group").filter("doc != first").select(F.col("doc.id").alias("_id"), F.col("doc.hash").alias("_hash")).distinct()
+    gone = bounded_broadcast(stage(removed, "near-duplicates"))
+    kept = docs.join(gone, (docs["doc_id"] == gone["_id"]) & (text_hash(docs) == gone["_hash"]), "left_anti")
+    repeated = stage(groups.join(stays, F.col("doc") == F.col("first"), "left_semi").groupBy("doc").count().filter("count > 1").select("doc.*").toDF("_id", "_hash"), "repeated-documents")
     if repeated.isEmpty():
         return kept
     repeated = bounded_broadcast(repeated)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    )
+    again = (kept["doc_id"] == repeated["_id"]) & (text_hash(kept) == repeated["_hash"])
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))

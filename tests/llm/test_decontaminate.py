@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from balancete.llm import decontaminate as dc
 from balancete.llm.decontaminate import contaminated_documents
 
 # Invented words: common ones repeat across texts, others are nearly unique.
@@ -34,11 +37,31 @@ def test_documents(spark):
         at = RNG.randrange(len(docs[d]))
         docs[d][at:at] = passage
     docs[70], docs[71] = items[1][-25:], ["x"] * 3000 + items[2]
-    rows = [(d, ", ".join(w).title(), "x") for d, w in docs.items()] + [(80, None, "x"), (81, "", "x"), (None, " ".join(items[3]), "x"), (71, " ".join(docs[71]), "x")]
+    rows = [(d, ", ".join(w).title(), "x") for d, w in docs.items()] + [(80, None, "x"), (81, "", "x"), (82, "rare indeed!", "x"), (83, "this is rare indeed", "x"), (None, " ".join(items[3]), "x"), (71, " ".join(docs[71]), "x")]
     train = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
-    test = spark.createDataFrame([*((i, " ".join(w)) for i, w in items.items()), (50, None), (51, "two words"), (1, " ".join(items[1]))], "item_id long, text string")
+    test = spark.createDataFrame([*((i, " ".join(w)) for i, w in items.items()), (50, None), (51, "two words"), (52, "Rare, indeed"), (1, " ".join(items[1]))], "item_id long, text string")
     got = [(r["doc_id"], r["item_id"]) for r in contaminated_documents(train, test).collect()]
     assert len(got) == len(set(got))
-    assert set(got) == plain(docs, items) | {(None, 3)}
+    assert set(got) == plain(docs, items) | {(None, 3), (82, 52)}
     assert contaminated_documents(train.limit(0), test).count() == 0
     assert contaminated_documents(train, test.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most_broadcast", [dc.MAX_BROADCAST_SEEDS, 0])
+def test_words_from_inside_long_items(spark, monkeypatch, most_broadcast):
+    """20 words from anywhere in an item are found with up to four of them replaced, however the tables are joined."""
+    monkeypatch.setattr(dc, "MAX_BROADCAST_SEEDS", most_broadcast)
+    items = {i: [f"v{RNG.randrange(5_000)}" for _ in range(100)] for i in range(5)}
+    docs, copied = [], set()
+    for d in range(300):
+        item, at = d % 5, RNG.randrange(81)
+        passage = items[item][at : at + 20]
+        for k in RNG.sample(range(20), d % 6):
+            passage[k] = "replaced"
+        docs.append((d, " ".join(text(30) + passage + text(30))))
+        if d % 6 <= 4:
+            copied.add((d, item))
+    test = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), test).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == copied
+    assert all(r.first_word == 30 for r in found if r.doc_id % 6 == 0)

@@ -66,6 +66,14 @@ def test_one_document_does_not_take_others_with_its_id_along(spark, corpus):
     assert texts(cp.decontamination(spark, docs, folder)) == {t for _, t in clean}
 
 
+def test_different_texts_under_one_id_stay(spark, corpus):
+    rng = random.Random(3)
+    a, b, c, d = (words(rng, 50) for _ in range(4))
+    rows = [(i, t, "en", "web", "x", 1, 2) for i, t in [(1, a), (2, b), (2, c), (3, d), (3, a), (2, c), (None, a)]]
+    kept = cp.near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), corpus[0])
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (1, a), (2, b), (2, c), (3, d)])
+
+
 def test_mixture_leaves_out_only_single_rows_without_id(spark, corpus):
     rng = random.Random(2)
     docs = spark.createDataFrame([(None, words(rng, 50), "en", "web", "x", 1, 2) for _ in range(40)], SCHEMA)
