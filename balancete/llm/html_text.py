@@ -29,9 +29,15 @@ APART = RAW | frozenset("head nav aside footer button select option svg canvas o
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 # Words in class and id names of such elements. Names of wrappers around the article can hold them too.
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|gdpr|notice|popup|modal"
-    r"|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|comments?|commentlist|replies|respond|disqus|pagination|pager|widget)(?=$|[\s_-])"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|popup|modal|newsletter|subscribe|signup|login|comments?|commentlist|replies|respond|disqus)(?=$|[\s_-])"
 )
+# Words that parts of an article are named with as well: within one they only count for lists of links.
+LINK_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|notice|share|sharing|social|related|recommended|pagination|pager|widget)(?=$|[\s_-])"
+)
+# Elements of running text; their ids are anchors made from headings.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADINGS | frozenset("p section blockquote pre figure table dl ol ul li".split())
 # How class and id of a list of comments begin; it can be longer than the article.
 COMMENTS = re.compile(r"(?:comments?|commentlist|replies|respond|disqus)(?=$|[\s_-](?!open|closed|enabled))")
 # Characters outside links that can be an article, however short.
@@ -44,12 +50,12 @@ ENDS = {
 }
 
 
-def _is_apart(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
-    """Whether an element is set apart for certain, whether it looks so as a form or by its name, and whether that is one of comments."""
+def _is_apart(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool, bool]:
+    """Whether an element is set apart for certain; looks so as a form or by its name; does if it is full of links; holds comments."""
     if tag in APART or tag == "header" and not in_article:
-        return True, False, False
+        return True, False, False, False
     if not attributes or tag in ("html", "body", "main", "article"):
-        return False, tag == "form", False
+        return False, tag == "form", False, False
     found = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)}
     certain = (
         "hidden" in found
@@ -57,8 +63,15 @@ def _is_apart(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool,
         or found.get("role") in APART_ROLES
         or "display:none" in found.get("style", "").replace(" ", "")
     )
-    names = [found.get(k, "") for k in ("class", "id")]
-    return certain, tag == "form" or any(map(APART_NAMES.search, names)), any(map(COMMENTS.match, names))
+    names = [found.get("class", ""), found.get("id", "")]
+    comments = tag not in HEADINGS and any(map(COMMENTS.match, names))
+    if tag in TEXT_TAGS:
+        names = names[:1]
+    if tag in HEADINGS:
+        names = []
+    linked = any(map(LINK_NAMES.search, names))
+    named = tag == "form" or comments or any(map(APART_NAMES.search, names)) or linked and not in_article and tag != "p"
+    return certain, named, linked and not named, comments
 
 
 class _Page:
@@ -69,7 +82,7 @@ class _Page:
 
     def __init__(self, html: str):
         self.parent, self.link, self.article = [-1], [False], [False]
-        self.doubtful, self.titled, self.comments = [False], [False], [False]
+        self.doubtful, self.titled, self.comments, self.if_linked = [False], [False], [False], [False]
         self.runs: list[tuple[int, str | None]] = []
         stack, tags = [0], ["body"]
         skipped = 0  # depth of the stack at which an element set apart began
@@ -118,13 +131,13 @@ class _Page:
                             break
                     elif tags[depth] in shields:
                         break
-            doubtful = comments = False
+            doubtful = if_linked = comments = False
             if not skipped:
-                certain, doubtful, comments = _is_apart(tag, m[3], "article" in tags or "main" in tags)
+                certain, doubtful, if_linked, comments = _is_apart(tag, m[3], "article" in tags or "main" in tags)
                 if certain:
                     skipped = len(tags)
             tags.append(tag)
-            if skipped or tag in INLINE and tag != "a" and not doubtful:
+            if skipped or tag in INLINE and tag != "a" and not (doubtful or if_linked):
                 stack.append(stack[-1])  # formatting is part of the text around it
                 continue
             up = stack[-1]
@@ -134,6 +147,7 @@ class _Page:
             self.article.append(tag in ("article", "main"))
             self.doubtful.append(doubtful)
             self.comments.append(comments or self.comments[up])
+            self.if_linked.append(if_linked)
             self.titled.append(tag in ("h1", "article", "main"))
             if tag not in INLINE:
                 self.runs.append((stack[-1], None))
@@ -151,6 +165,15 @@ class _Page:
         """
         n = len(self.parent)
         apart = [False] * n
+        if any(self.if_linked):
+            chars, linked = [0] * n, [0] * n
+            for node, text in self.runs:
+                chars[node] += len((text or "").strip())
+            for node in range(n - 1, 0, -1):
+                linked[node] = chars[node] if self.link[node] else linked[node]
+                chars[self.parent[node]] += chars[node]
+                linked[self.parent[node]] += linked[node]
+            self.doubtful = [a or b and 2 * c > d for a, b, c, d in zip(self.doubtful, self.if_linked, linked, chars)]
         if not any(self.doubtful):
             return apart
         own, titled, total = [0] * n, list(self.titled), 0

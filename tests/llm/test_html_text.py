@@ -46,6 +46,19 @@ def test_article_in_many_named_elements():
     assert main_text(f"<nav><a href='/'>Home</a></nav>{widgets}") == "\n\n".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize("part", [
+    '<section id="related-work">{}</section>', '<h2 id="social-media">{}</h2>', '<p class="menu">{}</p>', '<div class="notice">{}</div>',
+    '<h2 class="comments">{}</h2>', '<section id="cookies">{}</section>', '<div id="widget-history"><p>{}</p></div>',
+])
+def test_parts_of_an_article_named_like_a_menu_stay(part):
+    menu = '<div class="related"><a href="/a">Another story</a>, <a href="/b">and one more</a></div>'
+    said = '<div id="comments"><p>I remember that winter well, it was the coldest one of my whole life.</p></div>'
+    advert = '<div class="ad">Buy boots that never freeze, now at half the price.</div>'
+    inner = part.format(PARAGRAPHS[1].replace("&", "&amp;"))
+    whole = page(f"<article><p>{PARAGRAPHS[0]}</p>{menu}{inner}{advert}<p>{PARAGRAPHS[2]}</p>{said}</article>")
+    assert main_text(whole) == "\n\n".join(PARAGRAPHS)
+
+
 def test_markup_references_and_white_space():
     article = "<p>The <b>har</b>bour\n  froze&nbsp;over,<br>and the fer&#114;ies stayed where they were that year.</p>" + f"<p>{PARAGRAPHS[2]}"
     assert main_text(page(article)) == "The harbour froze over, and the ferries stayed where they were that year.\n\n" + PARAGRAPHS[2]
