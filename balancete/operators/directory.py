@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import ratio
+from balancete.session import stage
 
 V = "ValorDespesas_num"
 MAX_LIMIT = 100
@@ -134,14 +135,15 @@ def operator_facts_by_cnpj(validated: DataFrame) -> DataFrame:
 def overall_statistics(validated: DataFrame, k: int = 5) -> DataFrame:
     """Overall total and mean of positive lines and the top-k (CNPJ, name) totals.
 
-    One row. A single aggregation by (CNPJ, name), NULL keys included, feeds
-    both the overall sums and the ranking, so the lines are read once; the top
-    list is cut to k groups before it is gathered into an array.
+    One row. A single aggregation by (CNPJ, name), NULL keys included, is written
+    once and feeds both the overall sums and the ranking, so the lines are read
+    once; the top list is cut to k groups before it is gathered into an array.
     """
-    groups = (
+    groups = stage(
         validated.filter(F.col(V) > 0)
         .groupBy("CNPJ", "RazaoSocial")
-        .agg(F.sum(V).alias("TotalDespesas"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(V).alias("TotalDespesas"), F.count(F.lit(1)).alias("_n")),
+        "operator-totals",
     )
     totals = groups.agg(F.sum("TotalDespesas").cast("decimal(28,2)").alias("_sum"), F.sum("_n").alias("_n"))
     top_groups = (

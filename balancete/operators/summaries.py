@@ -34,7 +34,7 @@ def expense_summary(validated: DataFrame) -> DataFrame:
     count each time. Largest total first, then name and state.
     """
     v = F.col(V)
-    return (
+    return in_summary_order(
         valid_for_summary(validated)
         .groupBy("RazaoSocial", "UF")
         .agg(
@@ -49,10 +49,13 @@ def expense_summary(validated: DataFrame) -> DataFrame:
             ratio(F.col("TotalDespesas"), F.col("_n")).alias("MediaDespesas"),
             F.col("_sd").alias("DesvioPadrao"),
         )
-        .orderBy(F.desc("TotalDespesas"), "RazaoSocial", "UF")
     )
 
 
+def in_summary_order(summary: DataFrame) -> DataFrame:
+    return summary.orderBy(F.desc("TotalDespesas"), "RazaoSocial", "UF")
+
+
 def quarter_totals(validated: DataFrame, require_names: bool = True) -> DataFrame:
     """Sum and line count per exact (RazaoSocial, UF, Ano, Trimestre)."""
     df = _numeric(validated)
@@ -160,21 +163,17 @@ def quarter_line_means(validated: DataFrame) -> DataFrame:
 def above_average(validated: DataFrame, min_quarters: int = 2) -> DataFrame:
     """Groups whose quarter total beat that quarter's per-line mean often enough.
 
-    One aggregation pass gives each (name, state, quarter) total and line
-    count; the quarter sums and counts are sums of those rows, so the raw
-    lines are read once. A quarter counts when total * lines_q > sum_q, which
-    is exact in decimals. The quarter table has one row per quarter; adaptive
-    execution measures it at run time and broadcasts it, without a separate
-    counting job that would read the lines again.
+    One aggregation gives each (name, state, quarter) total and line count. The
+    sums of a quarter are taken over those rows, so the lines are read once, and
+    a quarter's window holds one row for each name and state. A quarter counts
+    when total * lines_q > sum_q, which is exact in decimals.
     """
     df = _numeric(validated).filter(F.col("Ano").isNotNull() & F.col("Trimestre").isNotNull())
     totals = df.groupBy("RazaoSocial", "UF", "Ano", "Trimestre").agg(
         F.sum(V).alias("_total"), F.count(F.lit(1)).alias("_n")
     )
-    quarters = totals.groupBy("Ano", "Trimestre").agg(
-        F.sum("_total").alias("_sum_q"), F.sum("_n").alias("_n_q")
-    )
-    joined = totals.join(quarters, ["Ano", "Trimestre"])
+    quarter = Window.partitionBy("Ano", "Trimestre")
+    joined = totals.withColumns({"_sum_q": F.sum("_total").over(quarter), "_n_q": F.sum("_n").over(quarter)})
     return (
         joined.groupBy("RazaoSocial", "UF")
         .agg(F.count_if(F.col("_total") * F.col("_n_q") > F.col("_sum_q")).alias("qtde_trimestres_acima_media"))

@@ -34,11 +34,8 @@ def merge_deliveries(spark: SparkSession, store: str, batch: DataFrame) -> None:
     bucket; older re-sends change nothing.
     """
     incoming = batch.select(*LINE_COLUMNS).withColumn("bucket", _bucket())
-    try:
+    if _exists(spark, store):
         stored = spark.read.parquet(store)
-    except Exception:  # first batch: the store does not exist yet
-        stored = None
-    if stored is not None:
         touched = incoming.select("bucket").distinct()
         current = (
             stored.join(F.broadcast(touched), "bucket")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import directory as dirops
-from balancete.operators import ledger
-from balancete.operators import summaries
-from balancete.sources import tables
+from balancete.operators import files, ledger, summaries
+from balancete.session import new_work_dir, stage
+from balancete.sources import sinks, tables
 
 
 def validated(spark: SparkSession, data_dir: str, decimal_sep: str = ".") -> DataFrame:
@@ -21,20 +21,36 @@ def validated(spark: SparkSession, data_dir: str, decimal_sep: str = ".") -> Dat
     )
 
 
+def _exported(df: DataFrame, name: str, compressed: bool = False) -> DataFrame:
+    """Compute ``df`` once, write it as CSV (and as compressed CSV), and return what was computed."""
+    staged = stage(df, name)
+    sinks.write_csv(staged, new_work_dir(df.sparkSession, f"{name}-csv"))
+    if compressed:
+        sinks.write_csv(staged, new_work_dir(df.sparkSession, f"{name}-csv-gz"), compression="gzip")
+    return staged
+
+
 def consolidate_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.consolidate(tables.ledger_lines(spark, data_dir))
+    """Consolidate the landed lines; export them as CSV and list the files that were skipped."""
+    lines = tables.ledger_lines(spark, data_dir)
+    sinks.report_skipped(files.skipped_ledger_files(lines), "ledger files", new_work_dir(spark, "skipped-files"))
+    return _exported(ledger.consolidate(lines), "consolidated", compressed=True)
 
 
 def enrich_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.enrich(consolidate_expense_lines(spark, data_dir), tables.operator_registry(spark, data_dir))
+    """Consolidate and enrich the landed lines; export them as CSV."""
+    lines = ledger.consolidate(tables.ledger_lines(spark, data_dir))
+    return _exported(ledger.enrich(lines, tables.operator_registry(spark, data_dir)), "enriched")
 
 
 def validate_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validated(spark, data_dir)
+    """Run the chain up to the quality flags; export the lines as CSV."""
+    return _exported(validated(spark, data_dir), "validated")
 
 
 def expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.expense_summary(validated(spark, data_dir))
+    """Run the whole chain; export the summary as CSV."""
+    return summaries.in_summary_order(_exported(summaries.expense_summary(validated(spark, data_dir)), "summary"))
 
 
 def expense_summary_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,19 +191,16 @@ def search_operators_regex(spark: SparkSession, data_dir: str, q: str = DEFAULT_
 
 
 def period_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    from balancete.operators import files
 
     return files.period_from_path(tables.ledger_lines(spark, data_dir))
 
 
 def skipped_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from balancete.operators import files
 
     return files.skipped_ledger_files(tables.ledger_lines(spark, data_dir))
 
 
 def ingest_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    from balancete.operators import files
 
     return files.ingest_report_by_file(tables.ledger_lines(spark, data_dir))
 
@@ -202,7 +215,7 @@ def unmatched_operator_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.operators import registry
 
     return registry.unmatched_operator_ids(
-        consolidate_expense_lines(spark, data_dir), tables.operator_registry(spark, data_dir)
+        ledger.consolidate(tables.ledger_lines(spark, data_dir)), tables.operator_registry(spark, data_dir)
     )
 
 
@@ -258,7 +271,6 @@ def operator_quarter_coverage_by_state(spark: SparkSession, data_dir: str) -> Da
 def export_operator_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat histories of all tax ids as files and return them."""
     from balancete.operators import histories
-    from balancete.session import stage
 
     return stage(histories.operator_histories(validated(spark, data_dir)), "operator-histories")
 
@@ -302,8 +314,7 @@ def resolve_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_archive_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate all archives once; write the rows as compressed CSV and list what was skipped."""
     from balancete.operators import archive_ledgers
-    from balancete.session import new_work_dir, stage
-    from balancete.sources import archives, sinks
+    from balancete.sources import archives
 
     work_dir = new_work_dir(spark, "archive-ledgers")
     records = stage(archive_ledgers.expense_records(archives.ledger_records(tables.ledger_archives(spark, data_dir))), "archive-records")
@@ -322,7 +333,6 @@ def archive_member_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_from_latest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.plans import loads
-    from balancete.session import new_work_dir
 
     return loads.refresh_from_latest_archives(
         tables.listing_pages(spark, data_dir), tables.archive_manifest(spark, data_dir), tables.ledger_archives(spark, data_dir),
@@ -434,16 +444,14 @@ def quarter_expense_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_expense_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.plans import marts
-    from balancete.session import new_work_dir
 
     return marts.publish_expense_tables(
-        validated(spark, data_dir), tables.operator_registry(spark, data_dir), new_work_dir(spark, "warehouse")
+        stage(validated(spark, data_dir), "validated-lines"), tables.operator_registry(spark, data_dir), new_work_dir(spark, "warehouse")
     )
 
 
 def refresh_expense_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.plans import marts
-    from balancete.session import new_work_dir
 
     return marts.refresh_expense_marts(
         tables.ledger_lines(spark, data_dir), tables.operator_registry(spark, data_dir), new_work_dir(spark, "marts")
@@ -455,7 +463,6 @@ def upsert_redelivered_lines(spark: SparkSession, data_dir: str, batches: int =
     from pyspark.sql import functions as F
 
     from balancete.plans import incremental
-    from balancete.session import new_work_dir
 
     store = new_work_dir(spark, "deliveries")
     lines = tables.ledger_lines(spark, data_dir)
@@ -470,19 +477,17 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     from pyspark.sql import functions as F
 
     from balancete.plans import incremental
-    from balancete.session import new_work_dir
 
     state_dir = new_work_dir(spark, "summary-state")
     lines = tables.ledger_lines(spark, data_dir)
     registry = tables.operator_registry(spark, data_dir)
     first, last = lines.agg(F.year(F.min("loaded_at")), F.year(F.max("loaded_at"))).first()
-    version = None
-    for y in range(first, last + 1) if first else ():
+    for y in [*range(first, last + 1), None] if first else [None]:
         # a range of the column itself, so that the scan skips row groups of other years
-        landed = (F.col("loaded_at") >= F.lit(f"{y}-01-01").cast("timestamp")) & (F.col("loaded_at") < F.lit(f"{y + 1}-01-01").cast("timestamp"))
+        landed = F.col("loaded_at").isNull() if y is None else (
+            (F.col("loaded_at") >= F.lit(f"{y}-01-01").cast("timestamp")) & (F.col("loaded_at") < F.lit(f"{y + 1}-01-01").cast("timestamp"))
+        )
         version = incremental.refresh_summary(spark, state_dir, lines.filter(landed), registry, batch_id=str(y))
-    if version is None:
-        return summaries.expense_summary(validated(spark, data_dir).limit(0))
     return incremental.summary_from_state(spark.read.parquet(version))
 
 
@@ -494,7 +499,6 @@ def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    from balancete.session import new_work_dir
 
     base = new_work_dir(spark, purpose)
     return f"{base}/sink", f"{base}/checkpoint"

@@ -1,9 +1,10 @@
 """The batch chain as one job: stage exports, published tables, quality counts.
 
 ``refresh_expense_marts`` consolidates, enriches and validates the landed
-lines once, writes the validated lines to the shared work folder to cut the
-lineage, exports the stage CSVs, publishes the three typed tables and
-returns the expense summary read back from the published aggregate table.
+lines once, each stage written to the shared work folder, exports the stage
+CSVs, writes the three typed tables and the quality report, and only then
+publishes the tables. It returns the expense summary read back from the
+published aggregate table.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators import ledger, quality, summaries
-from balancete.sources import sinks
 from balancete.functions.text import empty_to_null
+from balancete.session import stage
+from balancete.sources import sinks
 
 LOG = logging.getLogger(__name__)
 
 DATABASE = "despesas"
 PUBLISHED = ["despesas_consolidadas", "operadoras_cadastro", "despesas_agregadas"]
 # Lookup layout of the published lines: buckets by operator id, sorted by
-# name and state inside each bucket.
-LINE_BUCKETS = 16
+# name and state inside each bucket. There are as many buckets as keep each at
+# about this many lines.
+BUCKET_LINES, LEAST_BUCKETS = 1_000_000, 16
 
 PUBLISHED_LINE_COLUMNS = [
     "REG_ANS", "CNPJ", "RazaoSocial", "Modalidade", "UF", "Ano", "Trimestre", "ValorDespesas", "ValorDespesas_num",
@@ -40,6 +43,20 @@ def published_registry(registry: DataFrame) -> DataFrame:
     )
 
 
+def write_expense_tables(validated: DataFrame, registry: DataFrame, location: str, database: str = DATABASE) -> dict[str, tuple[str, str]]:
+    """Write new versions of the three tables without publishing them; ``validated`` is read several times."""
+    sinks.create_database(validated.sparkSession, database, location)
+    buckets = max(LEAST_BUCKETS, -(-validated.count() // BUCKET_LINES))
+    return {
+        "despesas_consolidadas": sinks.write_version(
+            validated.select(*PUBLISHED_LINE_COLUMNS), database, "despesas_consolidadas", location,
+            bucket_by=(buckets, "REG_ANS"), sort_by=("RazaoSocial", "UF"),
+        ),
+        "operadoras_cadastro": sinks.write_version(published_registry(registry), database, "operadoras_cadastro", location),
+        "despesas_agregadas": sinks.write_version(summaries.expense_summary(validated), database, "despesas_agregadas", location),
+    }
+
+
 def publish_expense_tables(
     validated: DataFrame, registry: DataFrame, location: str, database: str = DATABASE
 ) -> DataFrame:
@@ -49,16 +66,7 @@ def publish_expense_tables(
     every published table as it was.
     """
     spark = validated.sparkSession
-    sinks.create_database(spark, database, location)
-    versions = {
-        "despesas_consolidadas": sinks.write_version(
-            validated.select(*PUBLISHED_LINE_COLUMNS), database, "despesas_consolidadas", location,
-            bucket_by=(LINE_BUCKETS, "REG_ANS"), sort_by=("RazaoSocial", "UF"),
-        ),
-        "operadoras_cadastro": sinks.write_version(published_registry(registry), database, "operadoras_cadastro", location),
-        "despesas_agregadas": sinks.write_version(summaries.expense_summary(validated), database, "despesas_agregadas", location),
-    }
-    for table, (staging, path) in versions.items():
+    for table, (staging, path) in write_expense_tables(validated, registry, location, database).items():
         sinks.publish_version(spark, database, table, staging, path)
     return sinks.table_counts(spark, database, PUBLISHED)
 
@@ -66,22 +74,23 @@ def publish_expense_tables(
 def refresh_expense_marts(
     lines: DataFrame, registry: DataFrame, work_dir: str, database: str = DATABASE
 ) -> DataFrame:
-    """Run the whole chain once and return the published expense summary."""
-    spark = lines.sparkSession
-    staged = f"{work_dir}/validated_lines"
-    ledger.validated_lines(lines, registry, mark_first_match=True).write.mode("overwrite").parquet(staged)
-    marked = spark.read.parquet(staged)
-    validated = marked.drop("_first_match")
+    """Run the whole chain once and return the published expense summary.
 
-    consolidated = marked.filter("_first_match").select(*ledger.CONSOLIDATED_COLUMNS)
+    A failure anywhere before the last step, the change of the catalog, leaves
+    the published tables as they were.
+    """
+    spark = lines.sparkSession
+    consolidated = stage(ledger.consolidate(lines), "consolidated-lines")
     sinks.write_csv(consolidated, f"{work_dir}/csv/consolidado_despesas")
     sinks.write_csv(consolidated, f"{work_dir}/csv/consolidado_despesas_gz", compression="gzip")
+    marked = stage(ledger.validate(ledger.enrich(consolidated, registry, mark_first_match=True)), "validated-lines")
+    validated = marked.drop("_first_match")
     sinks.write_csv(validated.select(*ledger.ENRICHED_COLUMNS), f"{work_dir}/csv/despesas_enriquecidas")
     sinks.write_csv(validated, f"{work_dir}/csv/despesas_validadas")
     sinks.write_csv(summaries.expense_summary(validated), f"{work_dir}/csv/despesas_agregadas")
 
-    counts = publish_expense_tables(validated, registry, f"{work_dir}/warehouse", database)
-    LOG.info("published tables: %s", [(r.table_name, r.row_count) for r in counts.collect()])
     report = quality.quality_report(marked).first()
     LOG.info("quality report: %s", report.asDict())
+    for table, (staging, path) in write_expense_tables(validated, registry, f"{work_dir}/warehouse", database).items():
+        sinks.publish_version(spark, database, table, staging, path)
     return spark.table(f"{database}.despesas_agregadas").orderBy(F.desc("TotalDespesas"), "RazaoSocial", "UF")

@@ -37,13 +37,25 @@ def test_empty_operator_id_counts(spark):
 
 
 def test_digest_keeps_fields_apart(spark):
-    row = {c: F.lit(None).cast("string") for c in LINE_COLUMNS}
+    row = {c: F.lit(None).cast("timestamp" if c == "loaded_at" else "string") for c in LINE_COLUMNS}
     a, b = LINE_COLUMNS[2:4]
     rows = [row | {a: F.lit("x\u0001v1:y"), b: F.lit("z")}, row | {a: F.lit("x"), b: F.lit("v1:y\u0001z")}]
     frames = [spark.range(1).select(*(v.alias(k) for k, v in r.items())).select(row_digest()) for r in rows]
     assert frames[0].first() != frames[1].first()
 
 
+def test_digest_tells_the_repeated_hour_apart(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = {c: F.lit(None).cast("string") for c in LINE_COLUMNS}
+        at = F.timestamp_micros(F.lit(1762061400000000) + F.col("id") * 3_600_000_000)  # 1:30 twice, as clocks go back
+        digests = spark.range(2).select(*(v.alias(k) for k, v in (row | {"loaded_at": at}).items())).select(row_digest())
+        assert digests.distinct().count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 @pytest.mark.parametrize("failing", range(3))
 def test_failed_write_publishes_nothing(spark, tmp_path, monkeypatch, failing):
     database = f"publication_{failing}"

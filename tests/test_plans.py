@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from balancete.operators import summaries
 from balancete.plans import jobs
 
 
@@ -15,16 +16,29 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", ["expense_summary", "validate_expense_lines", "top_growth_operators",
-                                  "state_operator_breakdown", "above_average_operators", "quality_report"])
-def test_no_cartesian_or_python(spark, sf_small, name):
-    text = plan_text(getattr(jobs, name)(spark, sf_small))
+OPERATORS = {
+    "validated lines": lambda v: v,
+    "expense summary": summaries.expense_summary,
+    "top growth": summaries.top_growth,
+    "state breakdown": summaries.state_breakdown,
+    "collated breakdown": lambda v: summaries.state_breakdown(v, collated=True),
+    "above average": summaries.above_average,
+}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_one_ledger_scan_without_pairs_or_python(spark, sf_small, name):
+    text = plan_text(OPERATORS[name](jobs.validated(spark, sf_small)))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert text.count("ReadSchema: struct<source_file:") == 1
+
+
+def test_statistics_read_no_ledger_line_again(spark, sf_small):
+    assert "source_file" not in plan_text(jobs.overall_statistics(spark, sf_small))
 
 
 def test_summary_scan_is_pruned_and_registry_broadcast(spark, sf_small):
-    df = jobs.expense_summary(spark, sf_small)
-    text = plan_text(df)
+    text = plan_text(summaries.expense_summary(jobs.validated(spark, sf_small)))
     assert "BroadcastHashJoin" in text
     assert "ReadSchema: struct<source_file:string,REG_ANS:string,DESCRICAO:string,VL_SALDO_FINAL:string>" in text
