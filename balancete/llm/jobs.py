@@ -13,7 +13,7 @@ from balancete.llm.html_text import extract_main_text
 from balancete.llm.lines import repeated_lines
 from balancete.llm.mixing import mix_to_weights
 from balancete.llm.nearest import nearest_vectors
-from balancete.llm.passages import all_repeated_passages
+from balancete.llm.passages import repeated_passages
 from balancete.llm.shards import interleaved_shards
 from balancete.llm.simhash import simhash_components
 from balancete.llm.token_counts import token_counts
@@ -79,8 +79,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long passages that occur more than once, with the occurrence that stays."""
-    return all_repeated_passages(_table(spark, data_dir, "documents"))
+    """Long passages that occur earlier in the same or another document, and where."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,20 @@
-"""Long paragraphs that repeat across documents, word for word or nearly so.
-
-MinHash signatures cut into bands bring similar paragraphs together; the bands
-are tuned so that a pair at the least similarity is almost never missed.
-Paragraphs that collide, directly or through others, are then compared by the
-exact Jaccard similarity of their word shingles.
-
-Passages that run over line breaks, or fill a part of a line only, are found word
-for word. Of all short word sequences a few are chosen by their hashes, so that
-equal passages have an equal choice; around those that recur, every window of
-the least length is compared, and adjacent windows are merged.
+"""Long passages that repeat across or within documents, word for word or nearly so.
+
+A passage may begin and end anywhere, so the paragraphs that are compared are all
+windows of some words, over line breaks. A window's band key is its MinHash, the
+least hash of its word sequences; neighbouring windows mostly share it, which
+leaves one key for about every eighth word. The window is tuned to the wanted
+similarity: any passage that is similar enough holds a window without a changed
+word, so that no similar pair is missed.
+
+Where keys collide, the words around them are compared one by one, and what is
+equal is joined over changed words in between. Each repeat refers to the earliest
+occurrence, and documents that share passages form a connected component.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,225 +23,212 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.components import connected_components
-from balancete.operators.joins import bounded_broadcast
+from balancete.operators.joins import DEFAULT_BROADCAST_ROWS
 from balancete.session import stage
 
-# Groups of more colliding paragraphs than this are compared in tiles of about this size.
-TILE_ROWS = 1_000
+# Words in the sequences that a window's MinHash is taken over.
+SEQUENCE = 10
+BATCH_TEXTS = 256
+KNOWN_WORDS = 500_000
 
 
-def tune_bands(similarity: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
-    """(bands, rows per band): the most selective bands that find a pair of this similarity with this probability."""
-    fits = [(b, r) for r in range(1, 33) for b in [most_hashes // r] if 1 - (1 - similarity**r) ** b >= recall]
-    if not fits:
-        raise ValueError("no banding of so few hashes reaches the recall")
-    return max(fits, key=lambda x: x[1])
+def unchanged_words(min_words: int, similarity: float, shingle: int = 5) -> int:
+    """Words in a row that stay unchanged in any passage of this length and Jaccard similarity of word shingles.
 
+    Each changed word can spoil as many shingles as a shingle has words. Longer
+    passages have longer unchanged parts.
+    """
+    changed = int((min_words - shingle + 1) * (1 - similarity) / (1 + similarity) / shingle + 1e-9)
+    return -(-(min_words - changed) // (changed + 1))
 
-def shingles(text: str, words: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles of so many lower-case words; of all words if there are fewer."""
-    found = text.lower().encode().split()
-    joined = b" ".join(found)
-    ends = list(accumulate(len(w) + 1 for w in found))
-    last = ends[min(words, len(found)) - 1 :] if found else []
-    digest = xxhash.xxh3_64_intdigest
-    return np.unique(np.fromiter((digest(joined[a : b - 1]) for a, b in zip([0, *ends[:-1]], last)), np.uint64, len(last)))
 
+def _word_hashes(text: str, known: dict[bytes, int]) -> np.ndarray:
+    words = text.lower().encode().split()
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    for word in set(words):
+        if word not in known:
+            known[word] = xxhash.xxh3_64_intdigest(word)
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
-def band_keys(hashes: np.ndarray, bands: int, rows: int) -> list[int]:
-    """One key for each band of a set's MinHash signature."""
-    rng = np.random.default_rng(7)
-    factors = rng.integers(1, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    added = rng.integers(0, 2**63, bands * rows, dtype=np.uint64)
-    least = np.full(bands * rows, 2**64 - 1, np.uint64)
-    for part in np.array_split(hashes, len(hashes) // 2_048 + 1):
-        if len(part):
-            mixed = part[:, None] * factors + added
-            least = np.minimum(least, (mixed ^ mixed >> np.uint64(32)).min(axis=0))
-    return [xxhash.xxh3_64_intdigest(least[k * rows : (k + 1) * rows].tobytes(), k) - 2**63 for k in range(bands)]
 
+def _sliding(pick: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
+    """The least or greatest of every ``span`` values in a row."""
+    done = 1
+    while done < span:
+        step = min(done, span - done)
+        values, done = pick(values[:-step], values[step:]), done + step
+    return values
 
-def long_paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, paragraph from 1, n_words, key, body) for every paragraph, a line of its own, of at least so many words."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lines = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    placed = lines.select("doc_id", (F.col("at") + 1).alias("paragraph"), F.btrim("line", F.lit(" \t\r")).alias("body"))
-    return placed.withColumn("n_words", F.regexp_count("body", F.lit(r"\S+"))).filter(F.col("n_words") >= min_words).withColumn("key", F.md5("body"))
-
-
-def _verified_links(similarity: float):
-    def link(rows: pa.Table) -> pa.Table:
-        """As few similar pairs as connect all that are similar."""
-        keys = rows.column("key").to_pylist()
-        sets = [np.array(s, dtype=np.int64) for s in rows.column("shingles").to_numpy()]
-        groups: list[list[int]] = []
-        found = []
-        for i, mine in enumerate(sets):
-            joined, others = [i], []
-            for group in groups:
-                for j in group:
-                    theirs = sets[j]
-                    if keys[i] == keys[j]:
-                        hit = True
-                    elif min(len(mine), len(theirs)) < similarity * max(len(mine), len(theirs)):
-                        hit = False
-                    else:
-                        both = len(np.intersect1d(mine, theirs, assume_unique=True))
-                        hit = both >= similarity * (len(mine) + len(theirs) - both)
-                    if hit:
-                        found.append((keys[i], keys[j]))
-                        joined += group
-                        break
-                else:
-                    others.append(group)
-            groups = [*others, joined]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.string()), "b": pa.array([b for _, b in found], pa.string())})
-
-    return link
-
-
-def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8, shingle_words: int = 5, recall: float = 0.999) -> DataFrame:
-    """Every paragraph that has a copy or near copy, in its own or another document.
-
-    Returns doc_id, paragraph (its line, from 1), n_words, kept_doc_id and
-    kept_paragraph (the earliest of its group by doc_id and line, which stays)
-    and removed (false for that one). Groups are connected components of
-    paragraphs whose shingles have at least the Jaccard similarity. Paragraphs
-    under ``min_words`` words are left alone. Rows without doc_id come first;
-    rows that repeat a doc_id count as one document. Columns other than doc_id
-    and text are not read.
-    """
-    bands, rows = tune_bands(similarity, recall)
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [band_keys(shingles(b.as_py(), shingle_words), bands, rows) for b in batch.column(4)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "paragraph", "n_words", "key", "bands"])
-
-    paragraphs = long_paragraphs(docs, min_words).select("doc_id", "paragraph", "n_words", "key", "body")
-    kind = dict(paragraphs.dtypes)["doc_id"]
-    placed = stage(paragraphs.mapInArrow(signed, f"doc_id {kind}, paragraph int, n_words int, key string, bands array<long>"), "paragraphs")
-    distinct = placed.groupBy("key").agg(F.first("bands").alias("bands"))
-    banded = distinct.select("key", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("other")).filter("hub != other").select("band", "hub")
-    colliding = stage(connected_components(banded.join(hubs, "band"), "key", "hub").toDF("key", "candidates"), "colliding-paragraphs")
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each position on."""
+    hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for i in range(length if len(hashes) else 0):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(hashes)]
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def window_keys(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Position and value of the MinHashes of all windows, each once, with a hash of some words before and after it.
+
+    So many words are taken there that at least one of both hashes lies in the
+    window with the key. In a text that goes in circles only the first key counts.
+    """
+    hashes, span = _sequence_hashes(words, SEQUENCE), window - SEQUENCE + 1
+    if len(hashes) < span:
+        return np.zeros(0, np.int64), hashes[:0], hashes[:0], hashes[:0]
+    # a sequence is the least of some window if none of its windows has a greater minimum than its own hash
+    minima = np.pad(_sliding(np.minimum, hashes, span), span - 1)
+    at = np.flatnonzero(_sliding(np.maximum, minima, span) == hashes)
+    at = at[np.append(True, hashes[at[1:]] != hashes[at[:-1]])]
+    beside = span // 2
+    sides = np.pad(_sequence_hashes(words, beside), beside + SEQUENCE)  # position i stands at i + beside + SEQUENCE
+    return at, hashes[at], sides[at + SEQUENCE], sides[at + beside + 2 * SEQUENCE]
+
+
+def _keys(rows: DataFrame, window: int) -> DataFrame:
+    """(doc_id, row, at, key, before, after) for every key of every text."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
         for batch in batches:
-            sets = [shingles(b.as_py(), shingle_words).view(np.int64) for b in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["key", "shingles"])
-
-    bodies = paragraphs.select("key", "body").join(bounded_broadcast(colliding.select("key")), "key", "left_semi")
-    bodies = bodies.groupBy("key").agg(F.first("body").alias("body")).mapInArrow(shingled, "key string, shingles array<long>")
-    sizes = colliding.groupBy("candidates").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int")
-    tiled = (
-        bodies.join(colliding.join(sizes, "candidates"), "key")
-        .select("candidates", "key", "shingles", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-        .select("candidates", "key", "shingles", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    )
-    links = tiled.groupBy("candidates", "low", "high").applyInArrow(_verified_links(similarity), "a string, b string")
-    groups = connected_components(links).toDF("key", "passage")
-    occurrences = placed.select("doc_id", "paragraph", "n_words", "key").join(groups, "key", "left").withColumn("passage", F.coalesce("passage", "key"))
-    place = F.struct("doc_id", "paragraph")
-    occurrences = stage(occurrences, "passages")
-    kept = occurrences.groupBy("passage").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("passage", "kept")
-    return occurrences.join(kept, "passage").select(
-        "doc_id", "paragraph", "n_words",
-        F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.paragraph").alias("kept_paragraph"),
-        (~place.eqNullSafe(F.col("kept"))).alias("removed"),
-    )
+            for part in (batch.slice(at, BATCH_TEXTS) for at in range(0, batch.num_rows, BATCH_TEXTS)):
+                found = [window_keys(_word_hashes(text.as_py(), known), window) for text in part.column(2)]
+                own = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                at, key, before, after = (np.concatenate(c) for c in zip(*found))
+                columns = [part.column(0).take(own), part.column(1).take(own), pa.array(at.astype(np.int32)), pa.array(key.view(np.int64))]
+                columns += [pa.array(c.astype(np.uint32).view(np.int32)) for c in (before, after)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "at", "key", "before", "after"])
 
+    return rows.mapInArrow(keyed, f"doc_id {dict(rows.dtypes)['doc_id']}, row long, at int, key long, before int, after int")
 
-def _sequence_hashes(words: np.ndarray, length: int, factor: int) -> np.ndarray:
-    """A hash of the ``length`` words from each position on."""
-    found = np.zeros(max(len(words) - length + 1, 0), np.uint64)
-    for i in range(length if len(found) else 0):
-        found = found * np.uint64(factor) + words[i : i + len(found)]
-    return found ^ found >> np.uint64(32)
 
+def _surroundings(rows: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """Words beside the keys at ``places`` (row, at, forward), as four bytes each: those after it, or before it from the nearest on."""
+    wanted = places.groupBy("row").agg(F.collect_list(F.struct("at", "forward")).alias("places"))
+    wanted = F.broadcast(wanted) if places.count() <= DEFAULT_BROADCAST_ROWS else wanted
 
-def _word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's lower-case words, and the number of words before each line and at the end."""
-    lines = [line.split() for line in text.lower().encode().split(b"\n")]
-    before = np.cumsum([0, *map(len, lines)])
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for line in lines for w in line), np.uint64, before[-1]), before
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
+        for batch in batches:
+            out = []
+            for row, text, asked in zip(*(batch.column(i) for i in range(3))):
+                words, row = _word_hashes(text.as_py(), known).astype("<u4"), row.as_py()
+                for place in asked.as_py():
+                    at = place["at"]
+                    beside = words[at + SEQUENCE : at + SEQUENCE + reach] if place["forward"] else words[max(at - reach, 0) : at][::-1]
+                    out.append((row, at, place["forward"], beside.tobytes()))
+            names, types = ["row", "at", "forward", "words"], [pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, types)], names=names)
+
+    asked = rows.select("row", "text").join(wanted, "row").select("row", "text", "places")
+    return asked.mapInArrow(read, "row long, at int, forward boolean, words binary")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Every run of at least so many words that occurs more than once, whatever lines it runs over.
+def common_words(a: np.ndarray, b: np.ndarray, after_change: int) -> tuple[int, int]:
+    """How far two lists of words agree from their beginning, over single words that were changed, added or dropped.
 
-    Returns doc_id, paragraph and first_word (the line and the word in it where
-    the run begins, from 1), last_paragraph, n_words, the same place of the
-    earliest occurrence, which stays, as kept_doc_id, kept_paragraph and
-    kept_first_word, and removed (false for that one). Case and white space do not count. A run
-    whose parts have different earliest occurrences gives a row for each part.
-    Rows without doc_id come first; equal rows count once.
+    At least ``after_change`` equal words must follow on each of these.
     """
-    length = min_words // 2
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
-    kind = dict(rows.dtypes)["doc_id"]
+    i = j = 0
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = _sequence_hashes(_word_hashes(text.as_py())[0], length, 0x9E3779B97F4A7C15)
-                span = min_words - length + 1
-                if len(hashes) >= span:
-                    least = np.lib.stride_tricks.sliding_window_view(hashes, span).argmin(axis=1)
-                    at = np.unique(least + np.arange(len(least)))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row)), pa.array(at.astype(np.int32)), pa.array(hashes[at].view(np.int64))], names=["row", "at", "seed"])
-
-    seeds = stage(rows.select("row", "text").mapInArrow(chosen, "row long, at int, seed long"), "passage-seeds")
-    place = F.struct("row", "at")
-    shared = seeds.groupBy("seed").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("seed")
-    spots = stage(seeds.join(shared, "seed").groupBy("row").agg(F.collect_set("at").alias("spots")), "passage-spots")
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(batch.column(2)):
-                words, before = _word_hashes(text.as_py())
-                near = np.zeros(len(words) - min_words + 1, bool)
-                for spot in batch.column(3)[i].as_py():
-                    near[max(spot + length - min_words, 0) : spot + 1] = True
-                at = np.flatnonzero(near)
-                line = np.searchsorted(before, at, "right")
-                last = np.searchsorted(before, at + min_words - 1, "right")
-                keys = [_sequence_hashes(words, min_words, f)[at].view(np.int64) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
-                ids = [batch.column(k).take(pa.array(np.full(len(at), i))) for k in (0, 1)]
-                numbers = [pa.array(x.astype(np.int32)) for x in (at, line, at - before[line - 1] + 1, last)]
-                yield pa.RecordBatch.from_arrays([*ids, *numbers, *map(pa.array, keys)], names=["doc_id", "row", "at", "paragraph", "first_word", "last_paragraph", "h", "g"])
-
-    found = rows.join(bounded_broadcast(spots), "row").select("doc_id", "row", "text", "spots")
-    found = stage(found.mapInArrow(windows, f"doc_id {kind}, row long, at int, paragraph int, first_word int, last_paragraph int, h long, g long"), "passage-windows")
-    place = F.struct("doc_id", "row", "at", "paragraph", "first_word")
-    kept = found.groupBy("h", "g").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept != other").drop("other")
-    hits = found.join(kept, ["h", "g"]).withColumn("shift", F.col("at") - F.col("kept.at")).withColumn("kept_row", F.col("kept.row"))
-    family = ["row", "kept_row", "shift"]
-    in_order = Window.partitionBy(*family).orderBy("at")
-    begins = F.coalesce(F.col("at") - F.lag("at").over(in_order) > 1, F.lit(True)).cast("int")
-    runs = hits.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    start = F.min(F.struct("at", "doc_id", "paragraph", "first_word", "kept"))
-    runs = runs.groupBy(*family, "run").agg(start.alias("s"), F.max("at").alias("end"), F.max("last_paragraph").alias("last_paragraph"))
-    return runs.select(
-        "s.doc_id", "s.paragraph", "s.first_word", "last_paragraph", (F.col("end") - F.col("s.at") + min_words).alias("n_words"),
-        F.col("s.kept.doc_id").alias("kept_doc_id"), F.col("s.kept.paragraph").alias("kept_paragraph"), F.col("s.kept.first_word").alias("kept_first_word"),
-        ((F.col("row") != F.col("kept_row")) | (F.col("shift") != 0)).alias("removed"),
-    )
+    def equal(i: int, j: int) -> int:
+        both = max(min(len(a) - i, len(b) - j), 0)
+        differ = np.flatnonzero(a[i : i + both] != b[j : j + both])
+        return int(differ[0]) if len(differ) else both
 
+    run = equal(0, 0)
+    while True:
+        i, j = i + run, j + run
+        run, di, dj = max((equal(i + di, j + dj), di, dj) for di, dj in ((1, 1), (1, 0), (0, 1)))
+        if run < after_change:
+            return i, j
+        i, j = i + di, j + dj
 
-def all_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Repeated paragraphs, and repeated runs of words but for those of which a paragraph's row tells already.
 
-    These are runs within one removed paragraph, and runs that stay within one that stays.
+def _extended(pairs: DataFrame, after_change: int) -> DataFrame:
+    """Replace ``mine`` and ``theirs``, the words beside two keys, by how many of them agree."""
+    names = [c for c in pairs.columns if c not in ("mine", "theirs")]
 
-    A row stands for the ``n_words`` words from ``first_word`` of line
-    ``paragraph`` on, over line breaks if need be.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = ([np.frombuffer(w.as_buffer(), "<u4") for w in batch.column(k)] for k in ("mine", "theirs"))
+            found = np.array([common_words(a, b, after_change) for a, b in zip(*sides)], np.int32).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found[:, 0]), pa.array(found[:, 1])], names=[*names, "mine", "theirs"])
+
+    kinds = dict(pairs.dtypes)
+    return pairs.select(*names, "mine", "theirs").mapInArrow(compare, ", ".join([*(f"{n} {kinds[n]}" for n in names), "mine int", "theirs int"]))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
+    """Every passage of at least ``min_words`` words that occurs earlier in the same or another document.
+
+    Returns doc_id, first_word (from 1) and n_words of the repeat, kept_doc_id and
+    kept_first_word of the earliest occurrence, which stays, and group_id: equal
+    for all documents that are connected by shared passages. Documents are in
+    order of doc_id, those without one first. Words are what white space
+    separates, in lower case. Parts of a passage may have different earliest
+    occurrences if these overlap; the longest part's is told. Rows that repeat
+    both doc_id and text count as one; a NULL text has no words. A text that goes
+    in circles is not a repeated passage. Columns other than doc_id and text are
+    not read.
     """
-    paragraphs = stage(repeated_passages(docs, min_words), "repeated-paragraphs")
-    whole = paragraphs.withColumn("first_word", F.lit(1)).withColumn("kept_first_word", F.lit(1))
-    runs, known = repeated_runs(docs, min_words), paragraphs.select(F.col("doc_id").alias("_id"), F.col("paragraph").alias("_line"), F.col("removed").alias("_gone")).distinct()
-    inside = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("paragraph") == F.col("_line")) & (F.col("last_paragraph") == F.col("_line"))
-    told = inside & (F.col("_gone") | ~F.col("removed"))
-    return whole.unionByName(runs.join(known, told, "left_anti").drop("last_paragraph"))
+    window = max(unchanged_words(min_words, similarity), SEQUENCE)
+    reach = window - SEQUENCE  # an equal stretch goes on so far at most beyond its outermost keys
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
+    keys = stage(_keys(rows, window), "window-keys")
+    place = F.struct("doc_id", "row", "at")
+    shared = keys.groupBy("key").agg(F.min(F.struct("doc_id", "row", "at", "before", "after")).alias("kept"), F.max(place).alias("last"))
+    shared = shared.filter((F.col("kept.row") != F.col("last.row")) | (F.col("kept.at") != F.col("last.at"))).select("key", "kept")
+    # a key alone says little: words on one side of it must be equal too
+    same_place = (F.col("row") == F.col("kept.row")) & (F.col("at") == F.col("kept.at"))
+    same_words = (F.col("before") == F.col("kept.before")) | (F.col("after") == F.col("kept.after"))
+    hits = keys.join(shared, "key").filter(~same_place & same_words).select(
+        "doc_id", "row", "at", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.row").alias("kept_row"), (F.col("at") - F.col("kept.at")).alias("shift")
+    )
+
+    # keys in a row that repeat the same place are one stretch
+    aligned = Window.partitionBy("row", "kept_row", "shift").orderBy("at")
+    begins = F.coalesce(F.col("at") - F.lag("at").over(aligned) > reach + 1, F.lit(True)).cast("int")
+    hits = hits.withColumn("begins", begins).withColumn("stretch", F.sum("begins").over(aligned.rowsBetween(Window.unboundedPreceding, 0)))
+    stretches = hits.groupBy("row", "kept_row", "shift", "stretch").agg(
+        F.min("doc_id").alias("doc_id"), F.min("kept_doc_id").alias("kept_doc_id"), F.min("at").alias("a"), F.max("at").alias("b")
+    )
+    stretches = stage(stretches.drop("stretch"), "equal-stretches")
+
+    # how far each goes on beyond its outermost keys, word by word
+    ends = [(row, F.col(edge) - shift, edge == "b") for edge in "ab" for row, shift in (("row", F.lit(0)), ("kept_row", F.col("shift")))]
+    ends = F.array(*(F.struct(F.col(row).alias("row"), at.alias("at"), F.lit(forward).alias("forward")) for row, at, forward in ends))
+    places = stage(stretches.select(F.explode(ends).alias("p")).select("p.*").distinct(), "stretch-ends")
+    around = stage(_surroundings(rows, places, min_words), "words-around").dropDuplicates(["row", "at", "forward"])
+    for edge, side in (("a", "before"), ("b", "after")):
+        words = around.filter(F.col("forward") == (edge == "b"))
+        own = words.select("row", F.col("at").alias(edge), F.col("words").alias("mine"))
+        kept = words.select(F.col("row").alias("kept_row"), F.col("at").alias("kept_at"), F.col("words").alias("theirs"))
+        both = stretches.withColumn("kept_at", F.col(edge) - F.col("shift")).join(own, ["row", edge]).join(kept, ["kept_row", "kept_at"]).drop("kept_at")
+        stretches = _extended(both, round(similarity / (1 - similarity))).withColumnsRenamed({"mine": side, "theirs": f"kept_{side}"})
+    start, end = F.col("a") - F.col("before"), F.col("b") + SEQUENCE + F.col("after")
+    runs = stretches.select("row", "doc_id", "kept_row", "kept_doc_id", start.alias("start"), end.alias("end"), (F.col("a") - F.col("shift") - F.col("kept_before")).alias("kept_start"))
+
+    # equal runs with few changed words between them, or that overlap, are one passage
+    same = Window.partitionBy("row", "kept_row").orderBy("start", "kept_start")
+    in_text = Window.partitionBy("row").orderBy("start", "kept_row", "kept_start")
+    last = F.lag(F.struct("start", "end", "kept_start")).over(same)
+    length = last["end"] - last["start"]
+    changed = F.greatest(F.col("start") - last["end"], F.col("kept_start") - last["kept_start"] - length)
+    few = (changed <= F.least(length, F.col("end") - F.col("start")) * (1 - similarity) / similarity) & (F.col("kept_start") > last["kept_start"])
+    furthest = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = F.coalesce(few, F.lit(False)) | F.coalesce(furthest - F.col("start") >= SEQUENCE // 2, F.lit(False))
+    runs = runs.withColumn("begins", (~goes_on).cast("int")).withColumn("passage", F.sum("begins").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    size = F.col("end") - F.col("start")
+    longest = F.max_by(F.struct("kept_row", "kept_doc_id", (F.col("kept_start") - F.col("start")).alias("shift")), F.struct(size, -F.col("start"), -F.col("kept_row")))
+    passages = runs.groupBy("row", "passage").agg(F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), longest.alias("kept"))
+    passages = stage(passages.filter(F.col("end") - F.col("start") >= min_words), "repeated-passages")
+
+    groups = connected_components(passages.select("row", "kept.kept_row").distinct(), "row", "kept_row").toDF("row", "group_id")
+    return passages.join(groups, "row").select(
+        "doc_id", (F.col("start") + 1).alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"),
+        "kept.kept_doc_id", (F.greatest(F.col("start") + F.col("kept.shift"), F.lit(0)) + 1).alias("kept_first_word"), "group_id",
+    )

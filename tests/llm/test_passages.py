@@ -1,71 +1,94 @@
-"""Repeated passages against exact similarities of all pairs."""
+"""Repeated passages against a comparison of all documents, on made-up words."""
 
 import random
 
+import pytest
+
 from balancete.llm import passages as ps
 
+COLUMNS = "doc_id long, text string, key string, row int"
+
+
+def covered(docs, min_words):
+    """{doc: words that lie in an equal run of so many words in an earlier document}"""
+    found, seen = {}, set()
+    for d, words in sorted(docs.items()):
+        own = [tuple(words[i : i + min_words]) for i in range(len(words) - min_words + 1)]
+        found[d] = {i + k for i, run in enumerate(own) if run in seen for k in range(min_words)}
+        seen |= set(own)
+    return found
+
 
-def similar(a, b):
-    sets = [{tuple(t.lower().split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in (a, b)]
-    return len(sets[0] & sets[1]) / len(sets[0] | sets[1]) >= 0.8
+def told(rows):
+    found = {}
+    for r in rows:
+        found.setdefault(r.doc_id, set()).update(range(r.first_word - 1, r.first_word - 1 + r.n_words))
+    return found
 
 
-def plain(docs):
-    places = [((d, n), p.strip()) for d, t in sorted(docs.items()) for n, p in enumerate((t or "").split("\n"), 1) if len(p.split()) >= 50]
-    label = {p: p for p, _ in places}
-    near = [(p, q) for p, a in places for q, b in places if p < q and similar(a, b)]
-    for _ in places:
-        for p, q in near:
-            label[p] = label[q] = min(label[p], label[q])
-    groups = [v for v in label.values()]
-    return {(p, q, p != q) for p, q in label.items() if groups.count(q) > 1}
+def new(rng, n):
+    return [f"u{rng.randrange(10**9)}" for _ in range(n)]
 
 
-def test_bands():
-    bands, rows = ps.tune_bands(0.8, 0.999)
-    assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 128
+def test_unchanged_words_cover_all_similar_passages():
+    for n in range(50, 400):
+        changed = 0
+        while (n - 4 - 5 * (changed + 1)) / (n - 4 + 5 * (changed + 1)) >= 0.8:
+            changed += 1
+        assert -(-(n - changed) // (changed + 1)) >= ps.unchanged_words(50, 0.8)
 
 
-def test_passages(spark, monkeypatch):
-    monkeypatch.setattr(ps, "TILE_ROWS", 8)
+def test_equal_passages_anywhere(spark):
     rng = random.Random(6)
-    base = [[f"w{rng.randrange(5000)}" for _ in range(rng.randrange(50, 130))] for _ in range(8)]
-    docs = {}
-    for d in range(70):
-        parts = ["short line"]
-        for _ in range(rng.randrange(0, 3)):
-            words = list(rng.choice(base))
-            if rng.random() < 0.6:
-                words[rng.randrange(len(words))] = f"new{rng.randrange(9)}"
-            parts.append(" ".join(words))
-        parts.append(" ".join(f"u{rng.randrange(10**6)}" for _ in range(60)))
+    base = [new(rng, rng.randrange(50, 130)) for _ in range(12)]
+    docs = {d: new(rng, 15) + passage + new(rng, 40) for d, passage in enumerate(base)}
+    for d in range(len(base), 130):
+        parts = [new(rng, rng.randrange(10, 60)) for _ in range(3)]
+        for _ in range(rng.randrange(3)):
+            passage = rng.choice(base)
+            at = rng.randrange(len(passage) - 20)
+            parts += [passage[: rng.choice([45, 49, 50, 51, 200])], new(rng, 12), passage[at : at + 20]]
         rng.shuffle(parts)
-        docs[d] = "\n".join(parts)
-    docs |= {100: None, 101: "", 102: " ".join(base[0]).upper(), 103: "x " * 9000}
-    df = spark.createDataFrame([(d, t, "x") for d, t in docs.items()], "doc_id long, text string, key string")
-    out = ps.repeated_passages(df).collect()
-    got = {((r["doc_id"], r["paragraph"]), (r["kept_doc_id"], r["kept_paragraph"]), r["removed"]) for r in out}
-    assert len(got) == len(out) and got == plain(docs)
-    assert ps.repeated_passages(df.limit(0)).count() == 0
+        docs[d] = [w for p in parts for w in p]
+    rows = [(d, "".join(w + rng.choice([" ", "\n", "  \t"]) for w in words).title(), "x", 1) for d, words in docs.items()]
+    out = ps.repeated_passages(spark.createDataFrame([*rows, rows[3]], COLUMNS)).collect()
+    found, expected = told(out), covered(docs, 50)
+    for d in docs:
+        assert expected[d] <= found.get(d, set()), d
+    for r in out:
+        assert r.n_words >= 50 and (r.kept_doc_id, r.kept_first_word) < (r.doc_id, r.first_word)
+        words, first = docs[r.doc_id][r.first_word - 1 :][: r.n_words], docs[r.kept_doc_id]
+        assert sum(w in first for w in words) >= 0.5 * len(words)
+    assert not any(found[d] for d in found if not expected[d] and len(set(docs[d]) & {w for b in base for w in b}) < 50)
 
 
-def test_rows_without_id(spark):
-    text = " ".join(f"word{i}" for i in range(60))
-    df = spark.createDataFrame([(None, text), (4, text)], "doc_id long, text string")
-    assert sorted((r["doc_id"] or 0, r["removed"]) for r in ps.repeated_passages(df).collect()) == [(0, False), (4, True)]
+@pytest.mark.parametrize("change", ["replace", "drop", "add"])
+def test_changed_words(spark, change):
+    rng = random.Random(8)
+    passages = {d: new(rng, n) for d, n in enumerate([50, 55, 64, 96, 100, 150])}
+    rows = []
+    for d, words in passages.items():
+        rows.append((d, " ".join(new(rng, 30) + words + new(rng, 30)), "x", 1))
+        for k in range(1, 6):
+            other, at = list(words), rng.randrange(len(words) // 3, len(words) // 2)
+            other[at : at + (change != "add")] = [] if change == "drop" else ["changed"]
+            rows.append((10 * d + 100 + k, " ".join(new(rng, 40) + other + new(rng, 9)), "x", 1))
+    out = ps.repeated_passages(spark.createDataFrame(rows, COLUMNS)).collect()
+    whole = {r.doc_id: r for r in out if r.n_words >= len(passages[(r.doc_id - 100) // 10]) - 2}
+    wanted = {r[0] for r in rows if r[0] >= 100 and (change != "drop" or (r[0] - 100) // 10)}
+    assert wanted <= whole.keys()
+    for d in wanted:
+        r = whole[d]
+        family = (d - 100) // 10
+        assert r.first_word == 41 and (r.kept_doc_id, r.kept_first_word) in {(family, 31), *((k, 41) for k in range(10 * family + 101, d))}
 
 
-def test_passages_over_line_breaks_and_within_lines(spark):
+def test_odd_rows(spark):
     rng = random.Random(3)
-    new = lambda n: [f"u{rng.randrange(10**9)}" for _ in range(n)]
-    run, short = new(69), new(49)
-    docs = {
-        1: " ".join(new(30)) + "\n" + " ".join(run[:23]) + "\n" + " ".join(run[23:]) + "\n" + " ".join(short),
-        2: " ".join(new(7) + run + new(200)),
-        3: " ".join(new(5)) + "\n\n" + " ".join(short) + "\n" + " ".join(new(90)),
-        4: None,
-    }
-    out = ps.all_repeated_passages(spark.createDataFrame([*docs.items(), (2, docs[2])], "doc_id long, text string")).collect()
-    names = ("doc_id", "paragraph", "first_word", "n_words", "kept_doc_id", "kept_paragraph", "kept_first_word", "removed")
-    runs = {tuple(r[n] for n in names) for r in out if r["kept_doc_id"] == 1}
-    assert runs == {(1, 2, 1, 69, 1, 2, 1, False), (2, 1, 8, 69, 1, 2, 1, True)}
+    text, other = " ".join(new(rng, 60)), " ".join(new(rng, 60))
+    rows = [(None, text), (4, text), (4, text), (4, text.upper() + " more"), (5, f"{other} {other}"), (6, "x " * 9_000), (7, "x " * 9_000), (8, None), (9, ""), (10, "a few words")]
+    out = ps.repeated_passages(spark.createDataFrame([(d, t, "x", 1) for d, t in rows], COLUMNS)).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.kept_doc_id) for r in out if r.doc_id not in (6, 7)) == [(4, 1, 60, None), (4, 1, 60, None), (5, 61, 60, 5)]
+    groups = {r.doc_id: r.group_id for r in out}
+    assert groups[4] != groups[5]
+    assert ps.repeated_passages(spark.createDataFrame([], COLUMNS)).collect() == []
