@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.components import connected_components
-from balancete.operators.joins import DEFAULT_BROADCAST_ROWS
 from balancete.session import stage
 
 # Words in the sequences that a window's MinHash is taken over.
@@ -88,7 +87,7 @@ def window_keys(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _keys(rows: DataFrame, window: int) -> DataFrame:
-    """(doc_id, row, at, key, before, after) for every key of every text."""
+    """(doc_id, row, at, key, beside) for every key of every text; beside holds 16 bits of either side's hash."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
@@ -98,22 +97,26 @@ def _keys(rows: DataFrame, window: int) -> DataFrame:
                 own = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 at, key, before, after = (np.concatenate(c) for c in zip(*found))
                 columns = [part.column(0).take(own), part.column(1).take(own), pa.array(at.astype(np.int32)), pa.array(key.view(np.int64))]
-                columns += [pa.array(c.astype(np.uint32).view(np.int32)) for c in (before, after)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "at", "key", "before", "after"])
+                beside = before << np.uint64(16) & np.uint64(0xFFFF_0000) | after & np.uint64(0xFFFF)
+                columns.append(pa.array(beside.astype(np.uint32).view(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "at", "key", "beside"])
 
-    return rows.mapInArrow(keyed, f"doc_id {dict(rows.dtypes)['doc_id']}, row long, at int, key long, before int, after int")
+    return rows.mapInArrow(keyed, f"doc_id {dict(rows.dtypes)['doc_id']}, row long, at int, key long, beside int")
 
 
 def _surroundings(rows: DataFrame, places: DataFrame, reach: int) -> DataFrame:
     """Words beside the keys at ``places`` (row, at, forward), as four bytes each: those after it, or before it from the nearest on."""
     wanted = places.groupBy("row").agg(F.collect_list(F.struct("at", "forward")).alias("places"))
-    wanted = F.broadcast(wanted) if places.count() <= DEFAULT_BROADCAST_ROWS else wanted
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
+        last = None
         for batch in batches:
             out = []
             for row, text, asked in zip(*(batch.column(i) for i in range(3))):
+                if row == last:
+                    continue
+                last = row
                 words, row = _word_hashes(text.as_py(), known).astype("<u4"), row.as_py()
                 for place in asked.as_py():
                     at = place["at"]
@@ -122,7 +125,8 @@ def _surroundings(rows: DataFrame, places: DataFrame, reach: int) -> DataFrame:
             names, types = ["row", "at", "forward", "words"], [pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, types)], names=names)
 
-    asked = rows.select("row", "text").join(wanted, "row").select("row", "text", "places")
+    # a merge join brings repeated rows one after another, of which the first is enough
+    asked = rows.select("row", "text").join(wanted.hint("merge"), "row").select("row", "text", "places")
     return asked.mapInArrow(read, "row long, at int, forward boolean, words binary")
 
 
@@ -179,12 +183,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), text.alias("text"))
     keys = stage(_keys(rows, window), "window-keys")
-    place = F.struct("doc_id", "row", "at")
-    shared = keys.groupBy("key").agg(F.min(F.struct("doc_id", "row", "at", "before", "after")).alias("kept"), F.max(place).alias("last"))
-    shared = shared.filter((F.col("kept.row") != F.col("last.row")) | (F.col("kept.at") != F.col("last.at"))).select("key", "kept")
+    shared = keys.groupBy("key").agg(F.min(F.struct("doc_id", "row", "at", "beside")).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     # a key alone says little: words on one side of it must be equal too
     same_place = (F.col("row") == F.col("kept.row")) & (F.col("at") == F.col("kept.at"))
-    same_words = (F.col("before") == F.col("kept.before")) | (F.col("after") == F.col("kept.after"))
+    differ = F.col("beside").bitwiseXOR(F.col("kept.beside"))
+    same_words = (F.shiftrightunsigned(differ, 16) == 0) | (differ.bitwiseAND(F.lit(0xFFFF)) == 0)
     hits = keys.join(shared, "key").filter(~same_place & same_words).select(
         "doc_id", "row", "at", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.row").alias("kept_row"), (F.col("at") - F.col("kept.at")).alias("shift")
     )
@@ -202,7 +205,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     ends = [(row, F.col(edge) - shift, edge == "b") for edge in "ab" for row, shift in (("row", F.lit(0)), ("kept_row", F.col("shift")))]
     ends = F.array(*(F.struct(F.col(row).alias("row"), at.alias("at"), F.lit(forward).alias("forward")) for row, at, forward in ends))
     places = stage(stretches.select(F.explode(ends).alias("p")).select("p.*").distinct(), "stretch-ends")
-    around = stage(_surroundings(rows, places, min_words), "words-around").dropDuplicates(["row", "at", "forward"])
+    around = stage(_surroundings(rows, places, min_words), "words-around")
     for edge, side in (("a", "before"), ("b", "after")):
         words = around.filter(F.col("forward") == (edge == "b"))
         own = words.select("row", F.col("at").alias(edge), F.col("words").alias("mine"))
