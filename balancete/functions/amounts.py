@@ -11,6 +11,9 @@ MONEY = "decimal(18,2)"
 
 # A plain decimal number: optional sign, digits, optionally a point and digits.
 _PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Numbers with a decimal comma, also with points between groups of three digits, and the other way round.
+_DECIMAL_COMMA = r"^[+-]?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]+$"
+_GROUPING_COMMA = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+\.[0-9]+$"
 
 
 def parse_amount(c: Column | str, decimal_sep: str = ".") -> Column:
@@ -33,6 +36,18 @@ def parse_amount(c: Column | str, decimal_sep: str = ".") -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
 
 
+def parse_mixed_amount(c: Column | str) -> Column:
+    """Like ``parse_amount``, but each text may use a point or a comma before its decimals.
+
+    The other mark may group the digits before them in threes. A lone comma
+    stands before decimals, so ``1,234`` reads as 1.23.
+    """
+    text = strip_ws(c)
+    comma = parse_amount(text, ",")
+    grouped = parse_amount(F.replace(text, F.lit(","), F.lit("")))
+    return F.when(text.rlike(_DECIMAL_COMMA), comma).when(text.rlike(_GROUPING_COMMA), grouped).otherwise(parse_amount(text))
+
+
 def nonpositive_flag(amount: Column | str) -> Column:
     """True when the amount is zero or negative; False when it is NULL."""
     amount = F.col(amount) if isinstance(amount, str) else amount

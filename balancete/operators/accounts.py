@@ -69,7 +69,7 @@ def account_ancestors(paths: DataFrame) -> DataFrame:
     return paths.select("account_code", F.explode(F.split("path", ">")).alias("ancestor")).distinct()
 
 
-def _chart_lines(lines: DataFrame, chart: DataFrame) -> DataFrame:
+def chart_lines(lines: DataFrame, chart: DataFrame) -> DataFrame:
     """Lines of read files whose stripped account code is in the chart."""
     accounts = bounded_broadcast(chart.select("account_code", "nature", "level"))
     read = with_file_period(lines).filter(F.col("in_extraido") & F.col("readable"))
@@ -84,7 +84,7 @@ def account_balance_rollup(latest_lines: DataFrame, chart: DataFrame, paths: Dat
     sums are fanned out to the ancestors and summed again.
     """
     per_account = (
-        _chart_lines(latest_lines, chart)
+        chart_lines(latest_lines, chart)
         .filter(F.col("Ano").isNotNull() & F.col("Trimestre").isNotNull())
         .withColumn("_amount", parse_amount("VL_SALDO_FINAL"))
         .filter(F.col("_amount").isNotNull())
@@ -107,7 +107,7 @@ def keyword_rule_disagreements(lines: DataFrame, chart: DataFrame) -> DataFrame:
     kept = is_expense_description("DESCRICAO")
     expense = F.col("nature") == EXPENSE_NATURE
     return (
-        _chart_lines(lines, chart)
+        chart_lines(lines, chart)
         .groupBy("account_code", "nature")
         .agg(
             F.count(F.lit(1)).alias("lines"),

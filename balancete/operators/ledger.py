@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -149,8 +149,11 @@ def validated_lines(
     return validate(enrich(consolidated, registry, mark_first_match=mark_first_match))
 
 
+def usable_in_summary() -> Column:
+    """Whether the expense summary uses a validated row: positive amount, non-blank name and state."""
+    return (F.col("ValorDespesas_num") > 0) & ~is_blank("RazaoSocial") & ~is_blank("UF")
+
+
 def valid_for_summary(validated: DataFrame) -> DataFrame:
-    """Rows the expense summary uses: positive amount, non-blank name and state."""
-    return validated.filter(
-        (F.col("ValorDespesas_num") > 0) & ~is_blank("RazaoSocial") & ~is_blank("UF")
-    )
+    """Rows the expense summary uses."""
+    return validated.filter(usable_in_summary())

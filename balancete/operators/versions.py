@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import MONEY, parse_amount
+from balancete.functions.amounts import MONEY, parse_amount, ratio
 from balancete.functions.keywords import is_expense_description
 from balancete.functions.text import strip_ws
 from balancete.operators.ledger import read_files
@@ -131,3 +131,44 @@ def quarter_restatements(lines: DataFrame) -> DataFrame:
     )
     difference = (F.col("total_current") - F.col("total_first")).cast("decimal(28,2)")
     return totals.filter("changed_lines > 0").select("REG_ANS", "Ano", "Trimestre", "total_first", "total_current", difference.alias("difference"), "changed_lines")
+
+
+def quarter_total_development(lines: DataFrame, days: int = 30) -> DataFrame:
+    """Each quarter's expense total as it stood at its close and every ``days`` days after, until all lines had landed.
+
+    A line's latest version within each stretch of days replaces the one before.
+    So the totals follow from the changes that each stretch brought, and every
+    line is read once, whatever the number of cut-offs.
+    """
+    end, span = quarter_end_micros(F.col("Ano"), F.col("Trimestre")), days * MICROS_PER_DAY
+    landed = read_files(lines).withColumn("late", F.unix_micros("loaded_at") - end).filter("late is not null")
+    landed = landed.withColumn("step", F.expr(f"greatest(0, (late + {span - 1}) div {span})").cast("int"))
+    counts = is_expense_description("DESCRICAO")
+    version = F.struct(
+        F.when(counts, 1).otherwise(0).alias("n"),
+        F.when(counts, F.coalesce(parse_amount("VL_SALDO_FINAL"), F.lit(0).cast(MONEY))).otherwise(F.lit(0).cast(MONEY)).alias("amount"),
+    )
+    quarter = ["Ano", "Trimestre"]
+    latest = landed.groupBy(*IDENTITY, *quarter, "step").agg(F.max_by(version, version_order()).alias("now"))
+    before = F.lag("now").over(Window.partitionBy(*IDENTITY).orderBy("step"))
+    changes = latest.withColumn("before", before).groupBy(*quarter, "step").agg(
+        F.sum(F.col("now.n") - F.coalesce("before.n", F.lit(0))).alias("n"),
+        F.sum(F.col("now.amount") - F.coalesce("before.amount", F.lit(0))).alias("amount"),
+    )
+    steps = Window.partitionBy(*quarter).orderBy("step")
+    so_far = steps.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.when(F.lag("step").over(steps).isNull(), 0).otherwise(F.col("step"))
+    last = F.coalesce(F.lead("step").over(steps) - 1, F.col("step"))
+    totals = changes.select(
+        *quarter, "step", F.sum("n").over(so_far).alias("n"), F.sum("amount").over(so_far).alias("amount"), F.sum("amount").over(Window.partitionBy(*quarter)).alias("final"),
+        F.sequence(first, last).alias("cuts"),
+    ).withColumn("cut", F.explode("cuts"))
+    has_landed = F.col("cut") >= F.col("step")
+    total = F.when(has_landed, F.col("amount")).otherwise(0).cast("decimal(28,2)")
+    return totals.select(
+        *quarter,
+        (F.col("cut") * days).alias("dias"),
+        F.when(has_landed, F.col("n")).otherwise(0).alias("linhas"),
+        total.alias("total"),
+        F.when(F.col("final") != 0, ratio(total, F.col("final"))).alias("share"),
+    )

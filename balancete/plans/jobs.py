@@ -249,6 +249,25 @@ def quarter_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.quarter_restatements(tables.ledger_lines(spark, data_dir))
 
 
+def quarter_total_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import versions
+
+    return versions.quarter_total_development(tables.ledger_lines(spark, data_dir))
+
+
+def recover_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import recovery
+
+    return recovery.recover_expense_lines(tables.ledger_lines(spark, data_dir), tables.operator_registry(spark, data_dir))
+
+
+def discarded_expense_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lines that the expense summary discards, with their flags, and count them by operator and quarter."""
+    from balancete.operators import recovery
+
+    return recovery.discarded_expense_audit(_exported(recovery.discarded_lines(validated(spark, data_dir)), "discarded"))
+
+
 def registry_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.operators import registry
 
@@ -390,6 +409,25 @@ def account_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_balance_rollup(latest, chart, accounts.account_hierarchy_paths(chart))
 
 
+def operator_expense_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import statements
+
+    return statements.operator_expense_ratio(latest_line_versions(spark, data_dir), tables.chart_of_accounts(spark, data_dir))
+
+
+def expenses_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import accounts, statements
+
+    chart = tables.chart_of_accounts(spark, data_dir)
+    return statements.expenses_counted_once(latest_line_versions(spark, data_dir), chart, accounts.account_hierarchy_paths(chart))
+
+
+def opening_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.operators import statements
+
+    return statements.opening_balance_breaks(latest_line_versions(spark, data_dir), tables.chart_of_accounts(spark, data_dir))
+
+
 def keyword_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.operators import accounts
 
