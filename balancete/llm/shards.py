@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.operators.ranks import running_total
+from balancete.operators.joins import bounded_broadcast
+from balancete.operators.ranks import numbered
 from balancete.session import stage
 
-# Spans that a source, and the whole corpus, are cut into to number their rows.
-SPANS = 1_024
-
 
 def _shuffled(*columns: str, seed: int):
     """A pseudo-random position from 0 up to 1, fixed by the columns and the seed."""
@@ -21,7 +19,9 @@ def interleaved_shards(docs: DataFrame, shards: int = 24, seed: int = 0, stratum
     """Deal every row to a shard so that shards have equal row counts and equal mixtures.
 
     Rows are shuffled within their stratum and numbered; the number as a
-    fraction of the stratum's size says where in the corpus the row stands.
+    fraction of the stratum's size says where in the corpus the row stands. Each
+    stratum begins at a shuffled place of its own, so that many small ones
+    spread over all shards.
     Sorted by that fraction, any stretch of the corpus holds the strata in their
     overall proportions, and cutting it into equal stretches gives the shards.
 
@@ -38,17 +38,13 @@ def interleaved_shards(docs: DataFrame, shards: int = 24, seed: int = 0, stratum
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit("")).alias("stratum"),
     )
-    rows = rows.withColumn("place", _shuffled("doc_id", "text_crc32", seed=seed))
-    rows = stage(rows.withColumn("span", F.floor(F.col("place") * SPANS).cast("int")), "shard-rows")
-    ranked = running_total(rows, ["stratum"], "span", [F.col("place"), F.col("doc_id"), F.col("text_crc32")], F.lit(1), "rank")
-    totals = rows.groupBy("stratum").agg(F.count(F.lit(1)).alias("total"))
-    spread = ranked.join(totals, "stratum").select(
-        "doc_id", "size", "text_crc32", "stratum", "place", ((F.col("rank") + F.lit(0.5)) / F.col("total")).alias("fraction")
-    )
-    spread = stage(spread.withColumn("span", F.floor(F.col("fraction") * SPANS).cast("int")), "shard-order")
-    order = [F.col(c) for c in ("fraction", "place", "stratum", "doc_id", "text_crc32")]
-    placed = running_total(spread.withColumn("corpus", F.lit(0)), ["corpus"], "span", order, F.lit(1), "position")
-    n = spread.count()
+    rows = stage(rows.withColumn("place", _shuffled("doc_id", "text_crc32", seed=seed)), "shard-rows")
+    totals = bounded_broadcast(rows.groupBy("stratum").agg(F.count(F.lit(1)).alias("total")))
+    fraction = (F.col("rank") + _shuffled("stratum", seed=seed)) / F.col("total")
+    spread = numbered(rows, "stratum", ["place", "doc_id", "text_crc32"]).join(totals, "stratum").withColumn("fraction", fraction)
+    order = ["fraction", "place", "stratum", "doc_id", "text_crc32"]
+    placed = numbered(spread.select(*order, "size", F.lit(0).alias("corpus")), "corpus", order, "position")
+    n = rows.count()
     exact = F.expr(f"position * {shards}L div {max(n, 1)}L")
     first = F.expr(f"(shard * {n}L + {shards - 1}L) div {shards}L")
     return (

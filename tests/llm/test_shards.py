@@ -34,3 +34,10 @@ def test_fewer_rows_than_shards_and_none(spark):
     docs = spark.createDataFrame(rows_of()[:5], "doc_id long, text string, source string, shard string")
     assert sorted(r["slot"] for r in interleaved_shards(docs).collect()) == [0] * 5
     assert interleaved_shards(docs.limit(0)).count() == 0
+
+
+def test_small_sources_spread_over_all_shards(spark):
+    rows = [(i, f"text {i}", "large" if i < 1200 else f"small {i}") for i in range(2400)]
+    out = interleaved_shards(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    small = Counter(r["shard"] for r in out if r["doc_id"] >= 1200)
+    assert len(small) == 24 and min(small.values()) >= 25 and max(small.values()) <= 75
