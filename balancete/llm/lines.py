@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,25 +43,52 @@ def _half_keys(line: str) -> Column:
     return F.array(*keys)
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Numbers that look random, one for each number of ``x`` (the last steps of the generator SplitMix64)."""
+    x = x + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def variant_hashes(line: str) -> np.ndarray:
+    """Hashes of the line, and of the line without its first, second and each further character.
+
+    A text's hash is the sum of one number for each character at its place. A
+    missing character moves those behind it by one place, so all hashes follow
+    from running sums, in time that grows with the line's length only.
+    """
+    chars = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) << np.uint64(40)
+    places = np.arange(len(chars), dtype=np.uint64)
+    here, moved = _mixed(chars | places), _mixed(chars[1:] | places[:-1])
+    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(here)])
+    after = np.concatenate([np.cumsum(moved[::-1])[::-1], np.zeros(1, np.uint64)])
+    return np.concatenate([before[-1:], before[:-1] + after[: len(chars)]]).view(np.int64)
+
+
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, variant, left_out) for a line and each of its variants; left_out is -1 for the line itself."""
-    digest = xxhash.xxh3_64_intdigest
 
-    def batch_of(keys: list, variants: list, places: list) -> pa.RecordBatch:
-        kind = pa.struct([("h", pa.int64()), ("g", pa.int64())])
-        return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(variants, pa.int64()), pa.array(places, pa.int32())], names=["key", "variant", "left_out"])
+    def batch_of(keys: list[tuple], variants: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sizes = [len(v) for v in variants]
+        parts = [pa.array(np.repeat(np.array(part, dtype=np.int64), sizes)) for part in zip(*keys)]
+        places = np.concatenate([np.arange(-1, n - 1, dtype=np.int32) for n in sizes])
+        columns = [pa.StructArray.from_arrays(parts, names=["h", "g"]), pa.array(np.concatenate(variants)), pa.array(places)]
+        whole = pa.RecordBatch.from_arrays(columns, names=["key", "variant", "left_out"])
+        for at in range(0, len(whole), BATCH_ROWS):
+            yield whole.slice(at, BATCH_ROWS)
 
-    keys, variants, places = [], [], []
+    keys, variants, rows = [], [], 0
     for batch in batches:
-        for key, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for at in range(-1, len(line)):
-                keys.append(key)
-                variants.append(digest(line[:at] + line[at + 1 :] if at >= 0 else line) - (1 << 63))
-                places.append(at)
-                if len(keys) >= BATCH_ROWS:
-                    yield batch_of(keys, variants, places)
-                    keys, variants, places = [], [], []
-    yield batch_of(keys, variants, places)
+        for h, g, line in zip(*(c.to_pylist() for c in (*batch.column(0).flatten(), batch.column(1)))):
+            keys.append((h, g))
+            variants.append(variant_hashes(line))
+            rows += len(line) + 1
+            if rows >= BATCH_ROWS:
+                yield from batch_of(keys, variants)
+                keys, variants, rows = [], [], 0
+    if keys:
+        yield from batch_of(keys, variants)
 
 
 def _earliest_near(rows: DataFrame, place: Column) -> Column:
@@ -119,6 +146,24 @@ def _staying(meetings: DataFrame) -> DataFrame:
     return rest if found is None else found.union(rest)
 
 
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether one character inserted, deleted or replaced turns ``a`` into ``b``, in time that grows with their length only."""
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    x, y = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in (a, b))
+    least = min(len(x), len(y))
+    differ = x[:least] != y[:least]
+    at = int(differ.argmax()) if differ.any() else least
+    return np.array_equal(x[at + (len(x) >= len(y)) :], y[at + (len(y) >= len(x)) :])
+
+
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, kept) of the rows whose two lines are one edit apart."""
+    for batch in batches:
+        same = [one_edit_apart(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+        yield batch.select([0, 1]).filter(pa.array(same, pa.bool_()))
+
+
 def near_lines(candidates: DataFrame) -> DataFrame:
     """(key, kept) for every line that comes after a line one edit away that stays; kept is the place of the earliest such line.
 
@@ -135,7 +180,7 @@ def near_lines(candidates: DataFrame) -> DataFrame:
     links = marked.select("key", "stays", kept.alias("kept")).filter("stays is null and kept is not null").groupBy("key").agg(F.min("kept").alias("kept"))
     texts = candidates.select(F.col("key").alias("kept_key"), F.col("line").alias("kept_line"))
     checked = links.select("key", F.col("kept.key").alias("kept_key"), F.col("kept.first").alias("kept")).join(candidates.select("key", "line"), "key").join(texts, "kept_key")
-    return checked.filter(F.levenshtein("line", "kept_line", 1) == 1).select("key", "kept")
+    return checked.select("key", "kept", "line", "kept_line").mapInArrow(_verified, checked.select("key", "kept").schema)
 
 
 def repeated_lines(docs: DataFrame, min_near_chars: int = 20) -> DataFrame:

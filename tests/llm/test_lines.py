@@ -67,3 +67,22 @@ def test_removed_lines_remove_no_others(spark, monkeypatch, few):
 def test_rows_without_id_and_repeated_rows(spark):
     df = spark.createDataFrame([(None, "the same line here"), (3, "the same line here"), (3, "the same line here")], "doc_id long, text string")
     assert [tuple(r) for r in repeated_lines(df).distinct().collect()] == [(3, 1, 0, None, 1)]
+
+
+def test_variant_hashes():
+    for line in ["", "a", "aa", "añb", "😀ab" * 9]:
+        found = ls.variant_hashes(line)
+        assert len(found) == len(line) + 1
+        assert [int(h) for h in found[1:]] == [int(ls.variant_hashes(line[:i] + line[i + 1 :])[0]) for i in range(len(line))]
+    assert len({int(ls.variant_hashes(text)[0]) for text in ["", "a", "b", "ab", "ba", "aab", "aba"]}) == 7
+
+
+def test_one_edit():
+    texts = ["", "a", "b", "ab", "ba", "aab", "abab", "baba", "aé", "😀a", "aaaa", "aaa"]
+    assert all(ls.one_edit_apart(a, b) == (edits(a, b) == 1) for a in texts for b in texts)
+
+
+def test_very_long_lines(spark):
+    line = "".join(random.Random(1).choices("abcdefgh ", k=1_000_000)).strip()
+    docs = spark.createDataFrame([(1, line), (2, line[:400_000] + "X" + line[400_001:]), (3, line[::-1])], "doc_id long, text string")
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(2, 1, 1, 1, 1)]
