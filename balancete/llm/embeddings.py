@@ -67,28 +67,46 @@ class MultiIndex:
         return len(self.books[0]) * len(self.books[1])
 
 
-def cells_for_recall(vectors: DataFrame, index: MultiIndex, queries: np.ndarray, cosine: float, recall: float, least: int) -> int:
-    """Cells to visit so that the query vectors find this share of their neighbours among all ``vectors``."""
+def _within(counts: np.ndarray, recall: float) -> int:
+    """How many cells hold this share of the neighbours counted by the rank of their cell."""
+    seen = np.cumsum(counts)
+    return int(np.searchsorted(seen, recall * seen[-1])) + 1 if len(seen) and seen[-1] else 0
+
+
+def cells_for_border(index: MultiIndex, queries: np.ndarray, cosine: float, recall: float) -> int:
+    """Cells to visit so that made-up vectors at exactly this cosine from the queries are found with this recall.
+
+    They stand in for real neighbours where those are rare. A pair is found if
+    either vector visits the other's cell.
+    """
+    aside = np.random.default_rng(0).normal(size=queries.shape)
+    aside -= (aside * queries).sum(axis=1, keepdims=True) * queries
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    orders = [index.visit(rows, index.cells) for rows in (queries, cosine * queries + np.sqrt(1 - cosine**2) * aside)]
+    ranks = [(order == other[:, :1]).argmax(axis=1) for order, other in zip(orders, orders[::-1])]
+    return _within(np.bincount(np.minimum(*ranks)), recall)
+
+
+def cells_for_neighbours(vectors: DataFrame, index: MultiIndex, ids: np.ndarray, queries: np.ndarray, cosine: float, recall: float) -> int:
+    """Cells to visit so that the queries find this share of their true neighbours among all ``vectors``; 0 if they have none."""
     rank = np.argsort(index.visit(queries, index.cells), axis=1)
 
     def ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(index.cells, dtype=np.int64)
         for batch in batches:
             if batch.num_rows:
-                rows = _unit(batch.column(0))
+                rows = _unit(batch.column(1))
                 home = index.visit(rows, 1)[:, 0]
-                q, r = np.nonzero(queries @ rows.T >= cosine)
+                near = (queries @ rows.T >= cosine) & (ids[:, None] != batch.column(0).to_numpy())
+                q, r = np.nonzero(near)
                 counts += np.bincount(rank[q, home[r]], minlength=index.cells)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["rank", "n"])
 
-    found = sorted(map(tuple, vectors.select("vector").mapInArrow(ranks, "rank long, n long").groupBy("rank").agg(F.sum("n")).collect()))
-    total, seen = sum(n for _, n in found), 0
-    for place, n in found:
-        seen += n
-        if seen >= recall * total:
-            return max(least, place + 1)
-    return least
+    counts = np.zeros(index.cells, dtype=np.int64)
+    for place, n in vectors.select("id", "vector").mapInArrow(ranks, "rank long, n long").groupBy("rank").agg(F.sum("n")).collect():
+        counts[place] = n
+    return _within(counts, recall)
 
 
 def _compare(cosine: float):
@@ -147,8 +165,9 @@ def embedding_duplicates(
     zeros. Other columns are not read.
 
     Codebooks are fitted on at most ``fit_rows`` vectors, and the number of cells
-    to visit on at most ``query_rows`` compared with all others; all vectors are
-    indexed. Equal vectors are searched as one.
+    to visit on at most ``query_rows`` compared with all others, and with made-up
+    neighbours at the least cosine; all vectors are indexed. Equal vectors are
+    searched as one.
     """
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
@@ -160,9 +179,10 @@ def embedding_duplicates(
     padded = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(size) - F.size("vector")))
     distinct = groups.select("id", "n", padded.alias("vector"))
 
-    sample = _unit(distinct.orderBy(F.xxhash64("id"), "id").limit(fit_rows).select("vector").toArrow().column(0).combine_chunks())
-    index = MultiIndex(sample, codewords)
-    cells = cells_for_recall(distinct, index, sample[:query_rows], cosine, recall, least_cells)
+    drawn = distinct.orderBy(F.xxhash64("id"), "id").limit(fit_rows).select("id", "vector").toArrow()
+    ids, sample = drawn.column("id").to_numpy()[:query_rows], _unit(drawn.column("vector").combine_chunks())
+    index, queries = MultiIndex(sample, codewords), sample[:query_rows]
+    cells = max(least_cells, cells_for_border(index, queries, cosine, recall), cells_for_neighbours(distinct, index, ids, queries, cosine, recall))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -31,3 +31,18 @@ def test_embeddings(spark, monkeypatch):
     for i, _, _ in data:
         assert tuple(every[i]) == (i, near[i].sum(), label[i], label[i] == i)
     assert em.embedding_duplicates(df.limit(0)).count() == 0
+
+
+def test_rare_pairs_are_found(spark):
+    """One pair at a cosine just above the bound for every ten vectors that have no neighbour."""
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(4400, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rng.normal(size=(400, 32))
+    aside -= (aside * rows[:400]).sum(axis=1, keepdims=True) * rows[:400]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.901, 0.93, size=(400, 1))
+    rows[4000:] = cosine * rows[:400] + np.sqrt(1 - cosine**2) * aside
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["component_id"] for r in em.embedding_duplicates(df).collect()}
+    assert sum(found[4000 + i] == i for i in range(400)) >= 388
