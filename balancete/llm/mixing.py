@@ -9,6 +9,9 @@ for relatives further up.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,25 +43,54 @@ def share_budget(nodes: DataFrame, family: list[str]) -> DataFrame:
     return nodes.withColumn("_level", level).withColumn("share", F.least("capacity", highest * F.col("weight"))).drop("_level")
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], budget: float, max_epochs: int, evenness: float) -> DataFrame:
-    """(levels, tokens, budget) for each leaf of the tree; ``leaves`` has the levels and their tokens."""
+def node_weights(nodes: DataFrame, node: list[str], evenness: float, targets: DataFrame | None = None) -> DataFrame:
+    """Add ``weight`` to ``nodes``, which have the columns of ``node`` and tokens.
+
+    A node named in ``targets`` weighs its share. Its siblings without a share
+    split what the shares leave of 1, by their token counts to the power of one
+    less ``evenness``. Families without any share go by that power alone.
+    """
+    power = F.pow("tokens", F.lit(1.0 - evenness))
+    if targets is None:
+        return nodes.withColumn("weight", power)
+    family = Window.partitionBy(*node[:-1])
+    given = F.sum("_share").over(family)
+    others = F.sum(F.when(F.col("_share").isNull(), power)).over(family)
+    left = F.greatest(F.round(F.lit(1.0) - given, 9), F.lit(0.0))
+    by_size = F.when(given.isNull(), power).otherwise(left * power / others)
+    shares = targets.groupBy(*node).agg(F.sum("share").cast("double").alias("_share"))
+    return nodes.join(shares, node, "left").withColumn("weight", F.coalesce("_share", by_size)).drop("_share")
+
+
+def leaf_budgets(
+    leaves: DataFrame, levels: list[str], budget: float, max_epochs: int, evenness: float, targets: DataFrame | None = None
+) -> DataFrame:
+    """(levels, tokens, budget) for each leaf of the tree; ``leaves`` has the levels and their tokens.
+
+    Weights are set from the leaves up, so that a node is never given tokens
+    for children that weigh nothing; budgets then run from the top down.
+    """
+    tree, nodes = [], leaves
+    for depth in range(len(levels), 0, -1):
+        node = levels[:depth]
+        named = None
+        if targets is not None:
+            deeper = [F.col(c).isNull() for c in levels[depth:]]
+            named = targets.filter(reduce(and_, deeper, F.col(node[-1]).isNotNull()))
+        nodes = nodes.groupBy(*node).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0")
+        nodes = node_weights(nodes, node, evenness, named).filter("weight > 0")
+        tree.append(nodes)
     total = None
-    for depth in range(1, len(levels) + 1):
+    for depth, nodes in enumerate(reversed(tree), 1):
         node, family = levels[:depth], levels[: depth - 1]
-        children = leaves.groupBy(*node).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0").select(
-            *node,
-            "tokens",
-            (F.col("tokens") * F.lit(float(max_epochs))).alias("capacity"),
-            F.pow("tokens", F.lit(1.0 - evenness)).alias("weight"),
-            F.col(levels[depth - 1]).alias("node"),
+        children = nodes.select(
+            *node, "tokens", "weight", (F.col("tokens") * F.lit(float(max_epochs))).alias("capacity"), F.col(node[-1]).alias("node")
         )
         if total is None:
-            children, key = children.withColumn("budget", F.lit(float(budget))).withColumn("_root", F.lit(0)), ["_root"]
+            children, family = children.withColumn("budget", F.lit(float(budget))).withColumn("_root", F.lit(0)), ["_root"]
         else:
-            children, key = children.join(total, family), family
-        total = share_budget(children, key).select(*node, "tokens", F.col("share").alias("budget"))
-        if depth < len(levels):
-            total = total.drop("tokens")
+            children = children.join(total.drop("tokens"), family)
+        total = share_budget(children, family).select(*node, "tokens", F.col("share").alias("budget"))
     return total
 
 
@@ -69,11 +101,17 @@ def mix_to_weights(
     max_epochs: int = 4,
     evenness: float = 0.3,
     seed: int = 0,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """Choose documents so that tokens follow the target weights.
 
     ``levels`` names the tree's levels from the top with the expression of each.
-    A child's target weight is its token count to the power of one less
+    ``targets`` gives nodes their share of what their parent gets, such as 0.5
+    for web and 0.3 for books: its columns are the levels, as text and NULL below
+    the node that a row names, and share. Shares of 0 leave a node out, rows that
+    name the same node add up, and nodes that the corpus lacks leave their share to
+    their siblings. Siblings without a share split what is left of 1. Where no
+    share is given, a child's weight is its token count to the power of one less
     ``evenness``: 0 keeps the corpus as it is, 1 weighs all siblings alike. The
     budget is ``budget_ratio`` times the tokens of ``docs``. Each leaf repeats
     its documents in full epochs and takes the last, partial epoch from the
@@ -96,7 +134,7 @@ def mix_to_weights(
     rows = stage(rows, "mix-rows")
     leaves = stage(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mix-leaves")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    budgets = stage(leaf_budgets(leaves, names, total * budget_ratio, max_epochs, evenness), "mix-budgets")
+    budgets = stage(leaf_budgets(leaves, names, total * budget_ratio, max_epochs, evenness, targets), "mix-budgets")
     planned = rows.join(
         budgets.select(
             *names,

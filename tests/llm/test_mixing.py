@@ -37,6 +37,35 @@ def test_shortage_goes_to_siblings_first(spark):
     assert got == pytest.approx({"a": 10, "b": 290, "c": 300})
 
 
+TARGETS = "lang string, source string, share double"
+
+
+def test_given_shares(spark):
+    """en gets half; fr and de split the rest alike; in en, b gets all, as a is left out."""
+    leaves = [("en", "a", 500), ("en", "b", 1000), ("fr", "c", 800), ("de", "d", 900), ("de", "e", 900)]
+    leaves = spark.createDataFrame(leaves, "lang string, source string, tokens long")
+    targets = spark.createDataFrame([("en", None, 0.2), ("en", None, 0.3), ("en", "a", 0.0), ("de", "d", 0.75), ("xx", None, None)], TARGETS)
+    got = {r["source"]: r["budget"] for r in leaf_budgets(leaves, ["lang", "source"], 1000, 1, 1.0, targets).collect()}
+    assert got == pytest.approx({"b": 500, "c": 250, "d": 187.5, "e": 62.5})
+
+
+def test_node_gets_no_tokens_for_children_left_out(spark):
+    """en could use 1,500 tokens, but only the 100 of b are wanted: fr takes over the rest."""
+    leaves = spark.createDataFrame([("en", "a", 1400), ("en", "b", 100), ("fr", "c", 1500)], "lang string, source string, tokens long")
+    targets = spark.createDataFrame([("en", "a", 0.0), ("en", "b", 1.0), ("en", None, 0.5), ("fr", None, 0.5)], TARGETS)
+    got = {r["source"]: r["budget"] for r in leaf_budgets(leaves, ["lang", "source"], 1000, 1, 0.3, targets).collect()}
+    assert got == pytest.approx({"b": 100, "c": 900})
+
+
+def test_documents_follow_given_shares(spark):
+    rows = [(i, "w" * 40, "web") for i in range(2000)] + [(3000 + i, "w" * 40, "books") for i in range(400)] + [(4000 + i, "w" * 40, None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = spark.createDataFrame([("web", 0.5), ("books", 0.3), ("", 0.2)], "source string, share double")
+    out = mix_to_weights(docs, {"source": F.col("source")}, budget_ratio=0.5, targets=targets)
+    taken = {r["source"]: r["count"] for r in out.groupBy("source").count().collect()}
+    assert taken == {"web": pytest.approx(750, abs=1), "books": pytest.approx(450, abs=1), "": pytest.approx(300, abs=1)}
+
+
 def test_documents(spark):
     rows = [(i, "w" * 40, "en", "hot", 1) for i in range(3000)] + [(5000 + i, "w" * 40, "fr", "s", 1) for i in range(100)]
     rows += [(9000, None, "en", "hot", 1), (9001, "", None, None, 1), (None, "w" * 40, "fr", "s", 1), (5001, "w" * 40, "fr", "s", 1)]
