@@ -87,17 +87,24 @@ def contaminated_documents(
 
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     hit = stage(_windows(rows, seeds).select("row", "seed").join(bounded_broadcast(known.select("seed").distinct(), MAX_BROADCAST_SEEDS), "seed", "left_semi").select("row").distinct(), "seed-hits")
-    hits = _windows(rows.join(bounded_broadcast(hit), "row", "left_semi"), seeds).join(known, "seed")
+    # Only the words that a stretch around the position may need go through the join.
+    before = overlap_words - min(map(len, seeds))
+    first = F.greatest(F.col("at") - before, F.lit(0))
+    placed = _windows(rows.join(bounded_broadcast(hit), "row", "left_semi"), seeds)
+    placed = placed.select("doc_id", "at", "seed", first.alias("first"), F.slice("words", first + 1, before + reach).alias("near"))
+    hits = placed.join(known, "seed")
     begin = F.col("at") - F.col("item_at") + F.col("start")
-    # One bit for each equal word. Written out word by word: generated code then compares without copying a document's words for each hit.
-    bits = (F.when(F.get("stretch", F.lit(i)) == F.get("words", begin + i), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in range(reach))
+    # One bit for each equal word, written out word by word so that generated code compares them.
+    bits = (F.when(F.get("stretch", F.lit(i)) == F.get("near", begin - F.col("first") + i), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in range(reach))
     compared = hits.select("doc_id", "item_id", begin.alias("begin"), "width", F.size("stretch").alias("size"), sum(bits, F.lit(0).cast("long")).alias("equal"))
+    compared = compared.filter(F.bit_count("equal") / F.col("width") >= overlap_share)  # else no stretch can have enough
     window = F.expr("shiftleft(1L, width) - 1")
     shares = [
         F.when(F.col("width") + i <= F.greatest("size", "width"), F.struct((F.bit_count(F.shiftright("equal", i).bitwiseAND(window)) / F.col("width")).alias("overlap"), F.lit(-i).alias("place")))
         for i in range(reach - overlap_words + 1)
     ]
-    best = compared.withColumn("best", F.greatest(*shares)).filter(F.col("best.overlap") >= overlap_share)
-    return best.groupBy("doc_id", "item_id").agg(
-        F.max("best.overlap").alias("overlap"), F.min(F.greatest(F.col("begin") - F.col("best.place"), F.lit(0))).alias("first_word")
-    )
+    best = compared.withColumn("best", F.greatest(*shares))
+    place = F.when(F.col("best.overlap") >= overlap_share, F.greatest(F.col("begin") - F.col("best.place"), F.lit(0)))
+    # Filtered after the aggregation: before it, the filter would move into the join and compute all shares for every hit.
+    found = best.groupBy("doc_id", "item_id").agg(F.max("best.overlap").alias("overlap"), F.min(place).alias("first_word"))
+    return found.filter(F.col("overlap") >= overlap_share)
