@@ -580,7 +580,7 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sink, ckpt = _stream_folders(spark, "request-counts")
     sj.run_to_end(sj.start_request_counts(_stream_of(spark, data_dir, "api_requests"), sink, ckpt))
-    return sj.latest_rows(spark, sink, ["window_start", "kind"])
+    return sj.hourly_request_counts(spark, sink)
 
 
 def stream_archive_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:

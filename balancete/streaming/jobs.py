@@ -132,19 +132,30 @@ def start_state_totals(lines: DataFrame, registry: DataFrame, sink: str, checkpo
 
 # Hourly API request counts ------------------------------------------------
 
-def hourly_request_counts(requests: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Requests and distinct clients per UTC hour and endpoint kind, each request id once."""
+def client_request_counts(requests: DataFrame, watermark: str = "1 hour") -> DataFrame:
+    """Requests of each client per UTC hour and endpoint kind, each request id once.
+
+    The state holds one small row for each client of an open hour, spread over
+    all partitions, so a busy hour never gathers its clients in one place.
+    """
     deduped = requests.withWatermark("requested_at", watermark).dropDuplicatesWithinWatermark(["request_id"])
     return (
         deduped.withColumn("kind", request_kind(F.col("path")))
-        .groupBy(F.window("requested_at", "1 hour").alias("w"), "kind")
-        .agg(F.count(F.lit(1)).alias("requests"), F.size(F.collect_set("client_id")).cast("bigint").alias("clients"))
-        .select(F.col("w.start").alias("window_start"), "kind", "requests", "clients")
+        .groupBy(F.window("requested_at", "1 hour").alias("w"), "kind", "client_id")
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .select(F.col("w.start").alias("window_start"), "kind", "client_id", "requests")
     )
 
 
 def start_request_counts(requests: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    return _upsert_batches(hourly_request_counts(requests), sink, checkpoint)
+    return _upsert_batches(client_request_counts(requests), sink, checkpoint)
+
+
+def hourly_request_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Requests and distinct clients per UTC hour and endpoint kind; requests without a client count as requests only."""
+    return latest_rows(spark, sink, ["window_start", "kind", "client_id"]).groupBy("window_start", "kind").agg(
+        F.sum("requests").alias("requests"), F.count("client_id").alias("clients")
+    )
 
 
 # Archive consolidation as archives land ---------------------------------

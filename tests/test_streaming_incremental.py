@@ -81,6 +81,37 @@ def test_late_alerts_survive_restart(spark, landed):
     assert compare.same_multiset(got, want)
 
 
+def test_state_totals_survive_restart(spark, landed, sf_small):
+    lines, parts, folder = landed
+    registry = tables.operator_registry(spark, sf_small)
+
+    def start_state_totals(stream, sink, checkpoint):
+        return sj.start_state_totals(stream, registry, sink, checkpoint)
+
+    sink = drain_in_two_runs(spark, parts, folder, start_state_totals)
+    got = compare.spark_rows(sj.latest_rows(spark, sink, ["UF"]))
+    want = compare.spark_rows(sj.state_totals(ledger.validated_lines(lines, registry)))
+    assert compare.same_multiset(got, want), compare.diff(got, want)
+
+
+def test_request_counts_survive_restart(spark):
+    """A request logged again after the restart counts once; clients seen in both runs count once."""
+    work = tempfile.mkdtemp(prefix="requests-")
+    runs = [
+        [(1, "10:05", "a"), (2, "10:10", "b"), (2, "10:10", "b"), (3, "10:20", None)],
+        [(2, "10:10", "b"), (4, "10:40", "a"), (5, "11:00", "a"), (6, "11:01", "c")],
+    ]
+    for i, requests in enumerate(runs):
+        rows = [(n, f"2025-10-01 {at}:00", "/api/operadoras", client) for n, at, client in requests]
+        landed = spark.createDataFrame(rows, "request_id long, at string, path string, client_id string")
+        landed = landed.select("request_id", F.to_timestamp("at").alias("requested_at"), "path", "client_id")
+        landed.coalesce(1).write.parquet(f"{work}/landed/part{i}")
+        stream = sj.read_stream(spark, f"{work}/landed/*", landed.schema)
+        sj.run_to_end(sj.start_request_counts(stream, f"{work}/sink", f"{work}/checkpoint"))
+    got = {r["window_start"].hour: (r["requests"], r["clients"]) for r in sj.hourly_request_counts(spark, f"{work}/sink").collect()}
+    assert sorted(got.values()) == [(2, 2), (4, 2)]
+
+
 @pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0], [1, 3, 0, 2]])
 def test_upsert_any_batch_order(spark, sf_small, order):
     lines = tables.ledger_lines(spark, sf_small)
