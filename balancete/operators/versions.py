@@ -15,6 +15,16 @@ LINE_COLUMNS = [f.name for f in LEDGER_LINES.fields]
 IDENTITY = ["source_file", "line_no"]
 
 
+def by_file_line(lines: DataFrame) -> DataFrame:
+    """The same rows with all deliveries of a file line in one partition.
+
+    Most lines are delivered once, so combining rows before the shuffle would
+    sort and spill them all for little. Here each row moves once, as it is;
+    grouping by ``IDENTITY`` and any further columns then needs no shuffle.
+    """
+    return lines.repartition(*IDENTITY)
+
+
 def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
     """File lines delivered more than once: exact copies, re-sends or corrections.
 
@@ -58,14 +68,10 @@ def version_order() -> Column:
 
 
 def latest_line_versions(lines: DataFrame) -> DataFrame:
-    """One row per file line: its latest delivery, values unchanged.
-
-    ``max_by`` over a struct of all columns is an ordinary aggregate with a
-    map-side partial step, so no window has to hold a file's lines at once.
-    """
+    """One row per file line: its latest delivery, values unchanged."""
     others = [c for c in LINE_COLUMNS if c not in IDENTITY]
     return (
-        lines.groupBy(*IDENTITY)
+        by_file_line(lines).groupBy(*IDENTITY)
         .agg(F.max_by(F.struct(*others), version_order()).alias("_latest"))
         .select(*IDENTITY, *[F.col(f"_latest.{c}").alias(c) for c in others])
     )

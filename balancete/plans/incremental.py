@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators import ledger
-from balancete.operators.versions import IDENTITY, LINE_COLUMNS, version_order
+from balancete.operators.versions import IDENTITY, LINE_COLUMNS, latest_line_versions
 from balancete.functions.amounts import ratio
 
 # Deliveries are spread over this many hash buckets of the source file, so a
@@ -54,13 +54,7 @@ def current_consolidated(spark: SparkSession, store: str) -> DataFrame:
     Identities whose latest version is not an expense line, or whose file is
     not read, are absent.
     """
-    stored = spark.read.parquet(store)
-    others = [c for c in LINE_COLUMNS if c not in IDENTITY]
-    latest = (
-        stored.groupBy(*IDENTITY)
-        .agg(F.max_by(F.struct(*others), version_order()).alias("_v"))
-        .select(*IDENTITY, *[F.col(f"_v.{c}").alias(c) for c in others])
-    )
+    latest = latest_line_versions(spark.read.parquet(store))
     return ledger.consolidate(latest, keep=("source_file", "line_no", "loaded_at"))
 
 

@@ -42,3 +42,13 @@ def test_summary_scan_is_pruned_and_registry_broadcast(spark, sf_small):
     text = plan_text(summaries.expense_summary(jobs.validated(spark, sf_small)))
     assert "BroadcastHashJoin" in text
     assert "ReadSchema: struct<source_file:string,REG_ANS:string,DESCRICAO:string,VL_SALDO_FINAL:string>" in text
+
+
+@pytest.mark.parametrize("job", [
+    jobs.expenses_counted_once,
+])
+def test_deliveries_move_once_and_unsorted(spark, sf_small, job):
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    _, moved = plan.split("Exchange hashpartitioning(source_file")
+    below = moved.split("FileScan")[0]
+    assert "Aggregate" not in below and "Sort" not in below
