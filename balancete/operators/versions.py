@@ -29,9 +29,9 @@ def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
     """File lines delivered more than once: exact copies, re-sends or corrections.
 
     Whole rows are grouped NULL-safely first; the second aggregation works on
-    distinct versions only, which also absorbs a hot identity.
+    distinct versions only.
     """
-    versions = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = by_file_line(lines).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(*IDENTITY)
         .agg(
