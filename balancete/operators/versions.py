@@ -124,7 +124,7 @@ def quarter_restatements(lines: DataFrame) -> DataFrame:
         strip_ws("REG_ANS").alias("id"),
         F.coalesce(parse_amount("VL_SALDO_FINAL"), F.lit(0).cast(MONEY)).alias("amount"),
     )
-    ends = read_files(lines).groupBy(*IDENTITY, "Ano", "Trimestre").agg(F.max_by(version, first).alias("a"), F.max_by(version, order).alias("b"))
+    ends = read_files(by_file_line(lines)).groupBy(*IDENTITY, "Ano", "Trimestre").agg(F.max_by(version, first).alias("a"), F.max_by(version, order).alias("b"))
     zero = F.lit(0).cast(MONEY)
     part = lambda id, first, current: F.struct(id.alias("REG_ANS"), first.alias("first"), current.alias("current"))
     a, b = F.col("a"), F.col("b")

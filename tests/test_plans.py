@@ -47,6 +47,7 @@ def test_summary_scan_is_pruned_and_registry_broadcast(spark, sf_small):
 @pytest.mark.parametrize("job", [
     jobs.expenses_counted_once,
     jobs.duplicate_ledger_lines,
+    jobs.quarter_restatements,
 ])
 def test_deliveries_move_once_and_unsorted(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
