@@ -147,7 +147,7 @@ def quarter_total_development(lines: DataFrame, days: int = 30) -> DataFrame:
     line is read once, whatever the number of cut-offs.
     """
     end, span = quarter_end_micros(F.col("Ano"), F.col("Trimestre")), days * MICROS_PER_DAY
-    landed = read_files(lines).withColumn("late", F.unix_micros("loaded_at") - end).filter("late is not null")
+    landed = read_files(by_file_line(lines)).withColumn("late", F.unix_micros("loaded_at") - end).filter("late is not null")
     landed = landed.withColumn("step", F.expr(f"greatest(0, (late + {span - 1}) div {span})").cast("int"))
     counts = is_expense_description("DESCRICAO")
     version = F.struct(
