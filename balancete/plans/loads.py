@@ -12,7 +12,7 @@ from balancete.operators.landed_ledgers import consolidate_landed_files, landed_
 from balancete.session import new_work_dir, stage
 from balancete.sources import archives as archive_source
 from balancete.sources import links, sinks
-from balancete.sources.text_files import read_typed
+from balancete.sources.text_files import read_exported, read_typed
 
 LOG = logging.getLogger(__name__)
 
@@ -72,8 +72,8 @@ def load_stage_files(spark: SparkSession, validated: str, aggregated: str, locat
     Both are comma-separated text with a header, taken by position. The tables
     are ``despesas_consolidadas`` and ``despesas_agregadas``.
     """
-    lines = read_typed(spark, validated, VALIDATED_FIELDS).select(*LOADED_LINE_COLUMNS)
-    _store({"despesas_consolidadas": lines, "despesas_agregadas": read_typed(spark, aggregated, AGGREGATED_FIELDS)}, location, database)
+    lines = read_exported(spark, validated, VALIDATED_FIELDS).select(*LOADED_LINE_COLUMNS)
+    _store({"despesas_consolidadas": lines, "despesas_agregadas": read_exported(spark, aggregated, AGGREGATED_FIELDS)}, location, database)
     return spark.table(f"{database}.despesas_consolidadas")
 
 

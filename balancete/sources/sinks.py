@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Files with line breaks inside fields can't be split by readers, so none grows beyond this.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as comma-separated UTF-8 CSV with a header.
 
@@ -25,6 +29,7 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: st
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
     )
     if compression:
         writer = writer.option("compression", compression)

@@ -39,6 +39,17 @@ def read_typed(spark: SparkSession, paths: str | list[str], columns: dict[str, s
     return rows.select(*(F.col(f"_{i}").try_cast(kind).alias(name) for i, (name, kind) in enumerate(columns.items(), start=1) if kind))
 
 
+def read_exported(spark: SparkSession, paths: str | list[str], columns: dict[str, str | None], encoding: str = "UTF-8") -> DataFrame:
+    """``read_typed`` for exports, whose fields are quoted wherever they hold quotes; large files are split among tasks.
+
+    Only where a line has an unpaired quote, as a line break inside a field
+    leaves it, one task reads a whole file.
+    """
+    lines = spark.read.option("encoding", encoding).text(paths)
+    broken = lines.filter(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return read_typed(spark, paths, columns, encoding=encoding, multi_line=not broken.isEmpty())
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """(file_path, relative_path, bytes) of every file at any depth; contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from balancete.operators.landed_ledgers import consolidate_landed_files, landed_ledger_lines
 from balancete.sources.sinks import write_csv
-from balancete.sources.text_files import read_typed
+from balancete.sources.text_files import read_exported, read_typed
 
 # Made-up ledger files with differing layouts.
 FILES = {
@@ -65,3 +65,18 @@ def test_fields_by_position_in_another_encoding(spark, tmp_path):
     (tmp_path / "registry.csv").write_bytes('Código;Nome;Extra;Valor\n007;"São João; ""Ç""\nfilial";x;\n008;;;abc;more\n'.encode("iso-8859-1"))
     rows = read_typed(spark, str(tmp_path), {"id": "string", "name": "string", "extra": None, "n": "int"}, sep=";", encoding="ISO-8859-1")
     assert sorted(map(tuple, rows.collect())) == [("007", 'São João; "Ç"\nfilial', None), ("008", None, None)]
+
+
+def test_large_exports_are_split(spark, tmp_path):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4k")
+    try:
+        for name, text in {"plain": 'Saúde, "Alfa"', "broken": 'Saúde, "Alfa"\r\nlinha'}.items():
+            rows = spark.range(0, 2000, 1, 1).selectExpr("id", f"if(id = 1500, '{text}', 'x') name")
+            write_csv(rows, f"{tmp_path}/{name}")
+            back = read_exported(spark, f"{tmp_path}/{name}", dict(rows.dtypes))
+            assert sorted(back.collect()) == rows.collect()
+            assert (back.rdd.getNumPartitions() > 1) == (name == "plain")
+    finally:
+        spark.conf.set(size, before)
