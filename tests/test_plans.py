@@ -49,6 +49,7 @@ def test_summary_scan_is_pruned_and_registry_broadcast(spark, sf_small):
     jobs.duplicate_ledger_lines,
     jobs.quarter_restatements,
     jobs.latest_line_versions,
+    jobs.operator_expense_ratio,
     jobs.quarter_total_development,
 ])
 def test_deliveries_move_once_and_unsorted(spark, sf_small, job):
