@@ -51,6 +51,7 @@ def test_summary_scan_is_pruned_and_registry_broadcast(spark, sf_small):
     jobs.latest_line_versions,
     jobs.operator_expense_ratio,
     jobs.quarter_total_development,
+    jobs.opening_balance_breaks,
 ])
 def test_deliveries_move_once_and_unsorted(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
