@@ -52,6 +52,7 @@ def test_summary_scan_is_pruned_and_registry_broadcast(spark, sf_small):
     jobs.operator_expense_ratio,
     jobs.quarter_total_development,
     jobs.opening_balance_breaks,
+    jobs.account_balance_rollup,
 ])
 def test_deliveries_move_once_and_unsorted(spark, sf_small, job):
     plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
