@@ -19,6 +19,8 @@ REVENUE_NATURE = "receita"
 BALANCE_NATURES = ("ativo", "passivo")
 TOTAL = "decimal(28,2)"
 QUARTER = ["REG_ANS", "Ano", "Trimestre"]
+# What expense ratios and expenses counted once read of a line, beside its file.
+CLOSING_COLUMNS = ["REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_FINAL"]
 
 
 def _statement_lines(latest_lines: DataFrame, chart: DataFrame, *natures: str) -> DataFrame:

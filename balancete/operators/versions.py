@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,28 +53,34 @@ def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-# Columns that break remaining ties between different deliveries of one line
-# with the same load time and amount, so the chosen version is deterministic.
-TIE_BREAK = ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL"]
+# What decides between deliveries of one line with the same load time, first
+# column first, so the chosen version is deterministic.
+TIE_BREAK = ["VL_SALDO_FINAL", "DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL"]
 
 
-def version_order() -> Column:
+def version_order(ties: Sequence[str] = TIE_BREAK) -> Column:
     """Sort key of a delivery: later loaded_at wins, then the greater amount text (NULL lowest).
 
     Remaining ties go to the greater values of the other columns (NULL lowest).
     """
     parts = [F.col("loaded_at").alias("_t")]
-    for i, c in enumerate(["VL_SALDO_FINAL", *TIE_BREAK]):
+    for i, c in enumerate(ties):
         parts += [F.col(c).isNotNull().alias(f"_h{i}"), F.col(c).alias(f"_v{i}")]
     return F.struct(*parts)
 
 
-def latest_line_versions(lines: DataFrame) -> DataFrame:
-    """One row per file line: its latest delivery, values unchanged."""
-    others = [c for c in LINE_COLUMNS if c not in IDENTITY]
+def latest_line_versions(lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """One row per file line: its latest delivery, values unchanged.
+
+    ``columns`` names those to return beside ``IDENTITY``. Ties that only
+    columns ranked below all of these could break leave the same values
+    whichever delivery wins, so those columns are not shuffled.
+    """
+    others = [c for c in LINE_COLUMNS if c in columns and c not in IDENTITY]
+    ties = TIE_BREAK[: max((TIE_BREAK.index(c) + 1 for c in others if c in TIE_BREAK), default=0)]
     return (
-        by_file_line(lines).groupBy(*IDENTITY)
-        .agg(F.max_by(F.struct(*others), version_order()).alias("_latest"))
+        by_file_line(lines.select(*IDENTITY, "loaded_at", *ties)).groupBy(*IDENTITY)
+        .agg(F.max_by(F.struct(*others), version_order(ties)).alias("_latest"))
         .select(*IDENTITY, *[F.col(f"_latest.{c}").alias(c) for c in others])
     )
 

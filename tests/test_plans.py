@@ -59,3 +59,12 @@ def test_deliveries_move_once_and_unsorted(spark, sf_small, job):
     _, moved = plan.split("Exchange hashpartitioning(source_file")
     below = moved.split("FileScan")[0]
     assert "Aggregate" not in below and "Sort" not in below
+
+
+@pytest.mark.parametrize("job", [
+    jobs.operator_expense_ratio,
+    jobs.expenses_counted_once,
+])
+def test_closing_balances_need_no_descriptions(spark, sf_small, job):
+    text = plan_text(job(spark, sf_small))
+    assert "VL_SALDO_FINAL" in text and "DESCRICAO" not in text and "VL_SALDO_INICIAL" not in text

@@ -1,6 +1,7 @@
 """Current statements, recovered and discarded lines, and totals as they developed, on rows made up for the test."""
 
 import datetime as dt
+import itertools
 from decimal import Decimal as D
 
 import pytest
@@ -37,6 +38,17 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, LEDGER_LINES)
 
 
+@pytest.mark.parametrize("columns", [["loaded_at"], ["VL_SALDO_FINAL"], ["CD_CONTA_CONTABIL", "VL_SALDO_FINAL"], ["REG_ANS"], ["VL_SALDO_INICIAL"]])
+def test_latest_versions_hold_the_same_values_in_fewer_columns(spark, columns):
+    values = itertools.product([None, "a", "b"], repeat=6)
+    rows = [statement(n % 80, reg, account, opening, closing, text=text, date=date) for n, (closing, date, reg, account, text, opening) in enumerate(values)]
+    lines = frame(spark, rows[::-1] + rows[::2])
+    whole = {r.line_no: [r[c] for c in columns] for r in versions.latest_line_versions(lines).collect()}
+    found = versions.latest_line_versions(lines, columns)
+    assert sorted(found.columns) == sorted([*versions.IDENTITY, *columns])
+    assert len(whole) == 80 and {r.line_no: [r[c] for c in columns] for r in found.collect()} == whole
+
+
 def test_expense_ratio(spark, chart):
     rows = [
         statement(1, " 100", "41", None, "30.00"), statement(2, "100", " 4 ", None, "-10.00"), statement(3, "100 ", "3", None, "40.00"),
